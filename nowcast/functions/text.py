@@ -72,8 +72,17 @@ def fold_label_text(label: str | None) -> str | None:
     return unicodedata.normalize("NFC", label).strip().lower()
 
 
-@F.pandas_udf(StringType())
-def fold_label(labels: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_label_text`. Spark has no Unicode normalisation built in, so this
-    runs in Python; callers apply it to distinct labels only, never to raw rows."""
-    return labels.map(fold_label_text)
+def _fold_label_udf():
+    # Built inside a factory so the function is shipped to Python workers by value and does
+    # not require this package to be importable on the executors.
+    def fold(labels: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return labels.map(lambda v: None if v is None else ud.normalize("NFC", v).strip().lower())
+
+    return F.pandas_udf(fold, StringType())
+
+
+fold_label = _fold_label_udf()
+fold_label.__doc__ = """Vectorised :func:`fold_label_text`. Spark has no Unicode normalisation built in, so this
+runs in Python; callers apply it to distinct labels only, never to raw rows."""
