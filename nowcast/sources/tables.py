@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -94,6 +95,11 @@ SCHEMAS = {
 
 TRAFFIC_TABLES = ("traffic_daily", "traffic_mtd", "traffic_monthly")
 
+# Read-side stand-in for a quoted empty field, so that it stays distinct from NULL (an empty
+# unquoted field) and can be turned back into empty text.
+_EMPTY_TEXT_MARK = "\u0000empty\u0000"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -115,14 +121,14 @@ def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
     An empty unquoted field is NULL and a quoted empty string stays empty text. FAILFAST makes
     a date or number that does not parse fail the read instead of becoming NULL.
     """
-    return (
+    raw = (
         spark.read.schema(TRAFFIC_SCHEMA)
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_TEXT_MARK)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
@@ -130,13 +136,17 @@ def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    text = [f.name for f in TRAFFIC_SCHEMA.fields if isinstance(f.dataType, StringType)]
+    return raw.withColumns(
+        {c: F.when(F.col(c) == F.lit(_EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(c)) for c in text}
+    )
 
 
 def write_traffic_csv(df: DataFrame, path: str) -> None:
     """Write traffic rows as CSV files that :func:`read_traffic_csv` reads back unchanged.
 
-    Text is always quoted so that blanks, separators and empty strings survive; NULL is an
-    empty unquoted field.
+    Fields holding separators, quotes or line breaks are quoted, empty text is written as a
+    quoted empty field and NULL as an empty unquoted one; surrounding blanks are kept.
     """
     (
         df.write.mode("errorifexists")
@@ -147,7 +157,6 @@ def write_traffic_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
