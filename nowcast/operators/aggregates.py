@@ -35,13 +35,16 @@ def daily_rollup(df: DataFrame, keys: Sequence[str], label: str = "origin") -> D
     """One row per series and date: month key, summed metrics, median sessions, distinct labels.
 
     Columns: ``*keys, year_month, date, users, sessions, sessions_median, pageviews, origins``.
+    When the label is itself a series key the distinct count is 1 by construction, and it is
+    written as a constant so the aggregation needs no extra distinct stage.
     """
+    origins = F.lit(1).cast("long") if label in keys else F.count_distinct(label)
     return df.groupBy(*keys, "date").agg(
         sum_or_zero("users").alias("users"),
         sum_or_zero("sessions").alias("sessions"),
         F.median("sessions").cast("double").alias("sessions_median"),
         sum_or_zero("pageviews").alias("pageviews"),
-        F.count_distinct(label).alias("origins"),
+        origins.alias("origins"),
     ).select(*keys, month_key("date").alias("year_month"), "date", "users", "sessions", "sessions_median",
              "pageviews", "origins")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nowcast.functions.calendar import same_day_previous_month, shift_month_key
@@ -26,8 +26,8 @@ def month_lags(
 ) -> DataFrame:
     """Attach the totals of 1, 2 and 3 calendar months earlier to each daily row.
 
-    The monthly table is expanded once per lag with its month key shifted forward, pivoted to
-    one row per series and target month, and joined once. A month absent from the monthly
+    The monthly table is expanded once per lag with its month key shifted forward, folded to
+    one row per series and target month by one conditional aggregation, and joined once. A month absent from the monthly
     table gives NULL even when neighbouring months exist (a row-based ``lag`` would be wrong).
     """
     shifted = monthly_totals.select(*keys, "year_month", value).select(
@@ -42,13 +42,10 @@ def month_lags(
         ).alias("s"),
         value,
     )
-    pivoted = (
-        shifted.select(*keys, F.col("s.target").alias("year_month"), F.col("s.lag").alias("lag"), value)
-        .groupBy(*keys, "year_month")
-        .pivot("lag", list(lags))
-        .agg(F.first(value))
+    lagged = shifted.select(*keys, F.col("s.target").alias("year_month"), F.col("s.lag").alias("lag"), value)
+    pivoted = lagged.groupBy(*keys, "year_month").agg(
+        *[F.max(F.when(F.col("lag") == k, F.col(value))).alias(f"{prefix}{k}") for k in lags]
     )
-    pivoted = pivoted.select(*keys, "year_month", *[F.col(str(k)).alias(f"{prefix}{k}") for k in lags])
     return daily.join(pivoted, [*keys, "year_month"], "left")
 
 
@@ -81,14 +78,42 @@ def assert_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 
 def same_day_last_month(df: DataFrame, keys: Sequence[str], value: str = "users_partial") -> DataFrame:
-    """Attach ``prev_date`` (one calendar month earlier, day clamped) and the value on that date.
-
-    A self-join of a narrow projection on ``(keys, date)``: the lookup is an equi-join, not a
-    scan per row. Only dates present in ``df`` are searched.
+    """Attach ``prev_date`` (one calendar month earlier, day clamped) and ``value`` on that date.
+
+    Only dates present in ``df`` are searched, and ``df`` needs ``year_month``. The lookup is
+    one window, not a self-join: every row is emitted twice, once as itself and once as a
+    *provider* for the following month, carrying only its day and value. Within a series and
+    month, ordered by day, the provider that a row looks up is the latest one at or before the
+    row's clamped day, and it matches when the days are equal. A window partition holds at
+    most two months of one series (62 rows), and since ``df`` is used once its plan is not
+    recomputed for the lookup side.
     """
-    prev = df.select(*keys, F.col("date").alias("prev_date"), F.col(value).alias(f"{value}_prev"))
-    with_prev = df.withColumn("prev_date", same_day_previous_month("date"))
-    return with_prev.join(prev, [*keys, "prev_date"], "left")
+    row_type = df.select(F.struct(*[F.col(c) for c in df.columns]).alias("r")).schema["r"].dataType
+    value_type = df.schema[value].dataType
+    previous_length = F.dayofmonth(F.last_day(F.add_months(F.trunc("date", "month"), -1)))
+    as_row = F.struct(
+        F.lit(1).alias("role"),
+        F.col("year_month").alias("ym"),
+        F.least(F.dayofmonth("date"), previous_length).alias("pos"),
+        F.lit(None).cast(value_type).alias("pv"),
+        F.struct(*[F.col(c) for c in df.columns]).alias("row"),
+    )
+    as_provider = F.struct(
+        F.lit(0).alias("role"),
+        shift_month_key("year_month", 1).alias("ym"),
+        F.dayofmonth("date").alias("pos"),
+        F.col(value).alias("pv"),
+        F.lit(None).cast(row_type).alias("row"),
+    )
+    both = df.select(*keys, F.explode(F.array(as_row, as_provider)).alias("e")).select(*keys, "e.*")
+    w = Window.partitionBy(*keys, "ym").orderBy("pos", "role").rowsBetween(Window.unboundedPreceding, 0)
+    found = F.last(F.when(F.col("role") == 0, F.struct("pos", "pv")), ignorenulls=True).over(w)
+    looked_up = both.select("role", "pos", "row", found.alias("found")).where(F.col("role") == 1)
+    return looked_up.select(
+        "row.*",
+        same_day_previous_month(F.col("row.date")).alias("prev_date"),
+        F.when(F.col("found.pos") == F.col("pos"), F.col("found.pv")).alias(f"{value}_prev"),
+    )
 
 
 def attach_target(daily: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:

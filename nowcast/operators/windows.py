@@ -42,14 +42,11 @@ def lag_diff(c: str, n: int, w: WindowSpec) -> Column:
 def rolling_median(c: str, n: int, w: WindowSpec) -> Column:
     """Exact median of the non-NULL values among the last ``n`` rows; NULL unless all ``n`` are set.
 
-    The frame's values are sorted inside the window operator; with at most ``n`` values per
-    frame this is cheaper than a percentile aggregate and stays a JVM expression.
+    The exact ``percentile`` aggregate evaluated over the row frame (for an even count it
+    averages the middle pair); it stays a JVM expression.
     """
-    values = F.array_sort(F.collect_list(c).over(_frame(w, n)))
-    size = F.size(values)
-    lower = F.element_at(values, F.floor((size + 1) / 2).cast("int"))
-    upper = F.element_at(values, F.floor(size / 2).cast("int") + 1)
-    return F.when(size == n, (lower.cast("double") + upper.cast("double")) / 2)
+    frame = _frame(w, n)
+    return F.when(F.count(c).over(frame) == n, F.percentile(F.col(c), 0.5).over(frame).cast("double"))
 
 
 def rolling_cv(c: str, n: int, w: WindowSpec, min_rows: int = 1) -> Column:
