@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from nowcast.functions.calendar import month_key, start_of_next_month
 from nowcast.functions.metrics import sum_or_zero, truncate_metric
@@ -30,15 +30,20 @@ from nowcast.operators.windows import running_sum
 
 PARTITION = "year_month"
 
-DAILY_ROLLUP_SCHEMA = StructType.fromDDL(
-    "date DATE, year_month INT, users BIGINT, sessions BIGINT, sessions_median DOUBLE, pageviews BIGINT, origins BIGINT"
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
+DAILY_ROLLUP_SCHEMA = _schema(
+    ("date", DateType()), ("year_month", IntegerType()), ("users", LongType()), ("sessions", LongType()),
+    ("sessions_median", DoubleType()), ("pageviews", LongType()), ("origins", LongType()),
 )
-RUNNING_TOTALS_SCHEMA = StructType.fromDDL(
-    "origin STRING, year_month INT, date DATE, users BIGINT, sessions BIGINT, cum_sum_users BIGINT, "
-    "cum_sum_sessions BIGINT"
+RUNNING_TOTALS_SCHEMA = _schema(
+    ("origin", StringType()), ("year_month", IntegerType()), ("date", DateType()), ("users", LongType()),
+    ("sessions", LongType()), ("cum_sum_users", LongType()), ("cum_sum_sessions", LongType()),
 )
-ON_TIME_SCHEMA = StructType.fromDDL("origin STRING, year_month INT, users_on_time BIGINT")
-LATE_SCHEMA = StructType.fromDDL("origin STRING, year_month INT, late_rows BIGINT")
+ON_TIME_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("users_on_time", LongType()))
+LATE_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("late_rows", LongType()))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -13,7 +13,8 @@ from nowcast.operators import aggregates, joins, windows
 from nowcast.operators.filters import run_window, with_truncated_metrics
 from nowcast.plans import features, publish, scoring
 from nowcast.sources import sinks
-from nowcast.sources.tables import DAY_RESULT_SCHEMA, TRAFFIC_SCHEMA
+from nowcast.sources.tables import TRAFFIC_SCHEMA
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 D = dt.date
 TS = dt.datetime(2023, 3, 9, 6, 0)
@@ -211,24 +212,29 @@ def test_column_contract_refuses_mismatch(spark):
     assert report[("Target", 1)].table_ok is False
 
 
+KEYED_SCHEMA = StructType(
+    [StructField("ukey", StringType()), StructField("value", DoubleType()), StructField("created_at", StringType())]
+)
+
+
 def test_upsert_semantics(spark, tmp_path):
     path = str(tmp_path / "keyed")
     schema = "ukey string, value double, created_at string"
     period = F.substring("ukey", 1, 1)
     sinks.write_keyed(spark.createDataFrame([("1", 1.0, "t0"), ("2", 2.0, "t0")], schema), path, period)
     sinks.upsert(spark, spark.createDataFrame([("2", 9.0, "t1"), ("3", None, "t1")], schema), path, "ukey", period)
-    got = sorted(tuple(r) for r in sinks.read_keyed(spark, path, DAY_RESULT_SCHEMA.__class__.fromDDL(schema)).collect())
+    got = sorted(tuple(r) for r in sinks.read_keyed(spark, path, KEYED_SCHEMA).collect())
     assert got == [("1", 1.0, "t0"), ("2", 9.0, "t1"), ("3", None, "t1")]
     # Repeating the same upsert changes nothing.
     sinks.upsert(spark, spark.createDataFrame([("2", 9.0, "t1"), ("3", None, "t1")], schema), path, "ukey", period)
-    again = sorted(tuple(r) for r in sinks.read_keyed(spark, path, DAY_RESULT_SCHEMA.__class__.fromDDL(schema)).collect())
+    again = sorted(tuple(r) for r in sinks.read_keyed(spark, path, KEYED_SCHEMA).collect())
     assert again == got
     dupes = spark.createDataFrame([("4", 1.0, "a", 1), ("4", 2.0, "b", 2), (None, 5.0, "n", 1)],
                                   schema + ", seq int")
     with pytest.raises(ValueError):
         sinks.upsert(spark, dupes.drop("seq"), path, "ukey", period)
     sinks.upsert(spark, dupes, path, "ukey", period, order_by="seq")
-    rows = sinks.read_keyed(spark, path, DAY_RESULT_SCHEMA.__class__.fromDDL(schema)).collect()
+    rows = sinks.read_keyed(spark, path, KEYED_SCHEMA).collect()
     assert ("4", 2.0, "b") in [tuple(r) for r in rows]
     assert any(r.ukey is None for r in rows)
 
