@@ -123,12 +123,12 @@ def fit(training: DataFrame, features: Sequence[str], settings: ModelSettings =
 
 
 def save(model: PipelineModel, features: Sequence[str], path: str) -> None:
-    """Save the fitted pipeline and, beside it, its ordered feature list as a small table."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    """Save the fitted pipeline and, beside it, its ordered feature list as a small table, in a
+    new folder (an existing one is an error, never replaced)."""
+    model.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame(list(enumerate(features, start=1)), "position int, feature string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/features")
+    table = spark.createDataFrame(list(enumerate(features, start=1)), "position int, feature string")
+    table.coalesce(1).write.mode("errorifexists").parquet(f"{path}/features")
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:

@@ -1,11 +1,11 @@
-"""Writers for result tables: the column contract, append, truncate and keyed upsert.
-
-A keyed result table is a Parquet dataset partitioned by a period column derived from the key
-(the month of a day key, or the month key itself), so every key determines its partition.
-An upsert rewrites only the partitions its source rows touch, with dynamic partition
-overwrite: the merged rows of those partitions are computed, materialised through a reliable
-checkpoint (which also frees the target files from the plan), and written back. The cost is
-proportional to the touched periods, not to the table. One writer at a time is assumed.
+"""Writers for result tables: the column contract, append and keyed upsert.
+
+A keyed result table is an append-only Parquet dataset partitioned by a period derived from
+the key (the month of a day key, or the month key itself), with a version number on every row.
+An upsert appends its rows under a new version; a reader keeps, for each key, the rows of its
+newest version. Nothing is ever deleted or rewritten, so a failed or repeated write cannot
+lose rows, a repeated upsert reads back the same table, and a reader that asks for some months
+reads only their partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PERIOD = "period"
+VERSION = "version"
 
 
 class ColumnMismatch(ValueError):
@@ -70,19 +71,33 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
-def truncate(spark: SparkSession, path: str, schema) -> None:
-    """Remove all rows of a Parquet table and keep the table (an empty file with its schema)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+def write_keyed(df: DataFrame, path: str, period: Column, version: int = 0) -> None:
+    """Create a keyed result table at a new path, its rows under ``version``."""
+    (
+        df.withColumn(PERIOD, period.cast("string"))
+        .withColumn(VERSION, F.lit(version).cast("long"))
+        .write.mode("errorifexists")
+        .partitionBy(PERIOD)
+        .parquet(path)
+    )
 
 
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a keyed result table with its declared columns, without the period column."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def read_keyed(spark: SparkSession, path: str, schema, key: str = "ukey") -> DataFrame:
+    """The current rows of a keyed table: for each key, the rows of its newest version.
+
+    Rows with a NULL key never match another row, so all of them are kept. The window
+    partition is one key's versions.
+    """
+    table = spark.read.parquet(path)
+    newest = F.max(VERSION).over(Window.partitionBy(key))
+    current = table.withColumn("_newest", newest).where(F.col(key).isNull() | (F.col(VERSION) == F.col("_newest")))
+    return current.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def write_keyed(df: DataFrame, path: str, period: Column, mode: str = "errorifexists") -> None:
-    """Create a keyed result table partitioned by ``period``."""
-    df.withColumn(PERIOD, period.cast("string")).write.mode(mode).partitionBy(PERIOD).parquet(path)
+def next_version(spark: SparkSession, path: str) -> int:
+    """One more than the newest version written to a keyed table (one small aggregate)."""
+    newest = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    return 0 if newest is None else int(newest) + 1
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str | None) -> DataFrame:
@@ -107,36 +122,23 @@ def upsert(
     key: str,
     period: Column,
     order_by: str | None = None,
-) -> None:
-    """Merge rows into a keyed Parquet table on ``key``.
-
-    A matched target row gets every non-key column from the source (NULL values overwrite);
-    unmatched source rows are inserted; other target rows stay. A NULL key never matches.
-    Duplicate source keys resolve to the last row by ``order_by`` (an error without it).
-    Only the partitions (periods) holding source keys are read and rewritten.
+    version: int | None = None,
+) -> int:
+    """Merge rows into a keyed table on ``key``; returns the version written.
+
+    Read back with :func:`read_keyed`, a key present in the source shows the source's values
+    (NULL values included), a new key is inserted and every other key keeps its rows. A NULL
+    key never matches. Duplicate source keys resolve to the last row by ``order_by`` (an error
+    without it). The source rows are appended under the next version, to their periods'
+    partitions only.
     """
     rows = latest_per_key(source, key, order_by)
-    columns = [c for c in rows.columns]
-    rows = rows.withColumn(PERIOD, period.cast("string"))
-    target = spark.read.parquet(path)
-    target = target.withColumn(PERIOD, F.col(PERIOD).cast("string"))
-    touched = rows.select(PERIOD).distinct()
-    current = target.join(touched, PERIOD, "left_semi")
-
-    incoming = rows.select(*[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_matched"))
-    joined = current.join(incoming, current[key] == incoming[f"_new_{key}"], "left")
-    updated = joined.select(
-        *[
-            (F.col(key) if c == key else F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c))).alias(c)
-            for c in columns
-        ],
-        PERIOD,
-    )
-    inserted = rows.join(current.select(key), key, "left_anti").select(*columns, PERIOD)
-    merged = updated.unionByName(inserted).checkpoint(eager=True)
+    version = next_version(spark, path) if version is None else version
     (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.withColumn(PERIOD, period.cast("string"))
+        .withColumn(VERSION, F.lit(version).cast("long"))
+        .write.mode("append")
         .partitionBy(PERIOD)
         .parquet(path)
     )
+    return version

@@ -1,15 +1,16 @@
 """Structured Streaming rollups over traffic rows as they arrive.
 
 Each job is a streaming aggregation whose state lives in the checkpoint folder, written with
-``foreachBatch`` into a Parquet result table partitioned by month. A micro-batch emits the
-*full* current value of every key it changed (update mode), and the sink replaces those keys,
-so replaying a batch after a failure writes the same rows again: a restart neither loses nor
-double-counts rows. Only the month partitions a batch touches are rewritten.
+``foreachBatch`` into an append-only Parquet result table partitioned by month. A micro-batch
+emits the *full* current value of every key it changed (update mode) and appends those rows
+tagged with its batch id; a reader keeps each key's row from the newest batch. Replaying a
+batch after a failure appends identical rows under the same id, which the reader collapses, so
+a restart neither loses nor double-counts rows, and nothing is ever rewritten or deleted.
 
 * :func:`daily_rollup` keeps the allow-listed daily rollup current; late rows update their
   own date however late they arrive (no watermark, one state row per date).
-* :func:`running_month_totals` keeps per-label daily sums in state and recomputes the running
-  sums of the touched label-months in the sink, so a late row moves every later date.
+* :func:`running_month_totals` keeps per-label daily sums in state; the running sums are
+  computed when the table is read, so a late row moves every later date of its month.
 * :func:`monthly_cutoff_rollup` sums each label-month's on-time users in state that is closed
   (evicted by the watermark) once the month's cutoff has passed, and counts late rows in a
   second, unbounded aggregation.
@@ -38,46 +39,42 @@ DAILY_ROLLUP_SCHEMA = _schema(
     ("date", DateType()), ("year_month", IntegerType()), ("users", LongType()), ("sessions", LongType()),
     ("sessions_median", DoubleType()), ("pageviews", LongType()), ("origins", LongType()),
 )
-RUNNING_TOTALS_SCHEMA = _schema(
+DAILY_SUMS_SCHEMA = _schema(
     ("origin", StringType()), ("year_month", IntegerType()), ("date", DateType()), ("users", LongType()),
-    ("sessions", LongType()), ("cum_sum_users", LongType()), ("cum_sum_sessions", LongType()),
+    ("sessions", LongType()),
 )
 ON_TIME_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("users_on_time", LongType()))
 LATE_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("late_rows", LongType()))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current state of a streamed result table (empty before the first batch)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+BATCH = "batch_id"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a streamed result table: for each key, the row of the newest batch."""
+    stored = StructType([*schema.fields, StructField(BATCH, LongType())])
+    rows = spark.read.schema(stored).parquet(path)
+    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(
+        *schema.fieldNames()
+    )
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty result table unless one exists (a restart keeps the existing rows)."""
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(PARTITION).parquet(path)
-
-
-def replace_keys(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    schema: StructType,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Replace the rows of ``keys`` in the month partitions that ``updates`` touches.
-
-    ``finish`` recomputes derived columns over the merged rows of those partitions (for
-    example running sums). The merge is checkpointed before the partitions are overwritten,
-    so the write never reads the files it replaces.
-    """
-    touched = updates.select(PARTITION).distinct()
-    current = read_table(spark, path, schema).join(touched, PARTITION, "left_semi")
-    kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates, allowMissingColumns=True)
-    if finish is not None:
-        merged = finish(merged)
-    merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    stored = StructType([*schema.fields, StructField(BATCH, LongType())])
+    spark.createDataFrame([], stored).write.mode("ignore").partitionBy(PARTITION).parquet(path)
+
+
+def append_batch(batch: DataFrame, path: str, schema: StructType, batch_id: int) -> None:
+    """Append one micro-batch's rows, tagged with its id, to their month partitions."""
+    (
+        batch.select(*schema.fieldNames())
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("append")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
 
 
 def _start(
@@ -115,21 +112,24 @@ def daily_rollup(
     spark = rows.sparkSession
     ensure_table(spark, result_path, DAILY_ROLLUP_SCHEMA)
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        replace_keys(spark, batch.select(*DAILY_ROLLUP_SCHEMA.fieldNames()), result_path, DAILY_ROLLUP_SCHEMA, ["date"])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, result_path, DAILY_ROLLUP_SCHEMA, batch_id)
 
     return _start(agg, checkpoint, sink, "daily_rollup")
 
 
-def _recompute_running(merged: DataFrame) -> DataFrame:
+def running_totals_result(spark: SparkSession, path: str) -> DataFrame:
+    """Current per-label daily sums with their running month totals."""
+    daily = read_table(spark, path, DAILY_SUMS_SCHEMA, ["origin", "date"])
     w = Window.partitionBy("origin", PARTITION).orderBy("date")
-    return merged.withColumns(
+    return daily.withColumns(
         {"cum_sum_users": running_sum("users", w), "cum_sum_sessions": running_sum("sessions", w)}
     )
 
 
 def running_month_totals(rows: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep each label's running month-to-date users and sessions per date current."""
+    """Keep each label's daily users and sessions current; read the running month totals with
+    :func:`running_totals_result`."""
     kept = rows.where(F.col("origin").isNotNull()).select(
         "origin", "date", truncate_metric("users").alias("users"), truncate_metric("sessions").alias("sessions")
     )
@@ -137,10 +137,10 @@ def running_month_totals(rows: DataFrame, result_path: str, checkpoint: str) ->
         sum_or_zero("users").alias("users"), sum_or_zero("sessions").alias("sessions")
     ).withColumn(PARTITION, month_key("date"))
     spark = rows.sparkSession
-    ensure_table(spark, result_path, RUNNING_TOTALS_SCHEMA)
+    ensure_table(spark, result_path, DAILY_SUMS_SCHEMA)
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        replace_keys(spark, batch, result_path, RUNNING_TOTALS_SCHEMA, ["origin", "date"], _recompute_running)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, result_path, DAILY_SUMS_SCHEMA, batch_id)
 
     return _start(agg, checkpoint, sink, "running_month_totals")
 
@@ -177,11 +177,11 @@ def monthly_cutoff_rollup(
     ensure_table(spark, on_time_path, ON_TIME_SCHEMA)
     ensure_table(spark, late_path, LATE_SCHEMA)
 
-    def on_time_sink(batch: DataFrame, _batch_id: int) -> None:
-        replace_keys(spark, batch.drop("cutoff"), on_time_path, ON_TIME_SCHEMA, ["origin", PARTITION])
+    def on_time_sink(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, on_time_path, ON_TIME_SCHEMA, batch_id)
 
-    def late_sink(batch: DataFrame, _batch_id: int) -> None:
-        replace_keys(spark, batch, late_path, LATE_SCHEMA, ["origin", PARTITION])
+    def late_sink(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, late_path, LATE_SCHEMA, batch_id)
 
     return (
         _start(on_time, f"{checkpoint}/on_time", on_time_sink, "monthly_on_time"),
@@ -191,8 +191,8 @@ def monthly_cutoff_rollup(
 
 def monthly_cutoff_result(spark: SparkSession, on_time_path: str, late_path: str) -> DataFrame:
     """The combined per label-month result of :func:`monthly_cutoff_rollup`'s two tables."""
-    on_time = read_table(spark, on_time_path, ON_TIME_SCHEMA)
-    late = read_table(spark, late_path, LATE_SCHEMA)
+    on_time = read_table(spark, on_time_path, ON_TIME_SCHEMA, ["origin", PARTITION])
+    late = read_table(spark, late_path, LATE_SCHEMA, ["origin", PARTITION])
     return on_time.join(late, ["origin", PARTITION], "full").select(
         "origin",
         PARTITION,

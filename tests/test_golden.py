@@ -221,22 +221,28 @@ def test_upsert_semantics(spark, tmp_path):
     path = str(tmp_path / "keyed")
     schema = "ukey string, value double, created_at string"
     period = F.substring("ukey", 1, 1)
-    sinks.write_keyed(spark.createDataFrame([("1", 1.0, "t0"), ("2", 2.0, "t0")], schema), path, period)
-    sinks.upsert(spark, spark.createDataFrame([("2", 9.0, "t1"), ("3", None, "t1")], schema), path, "ukey", period)
-    got = sorted(tuple(r) for r in sinks.read_keyed(spark, path, KEYED_SCHEMA).collect())
-    assert got == [("1", 1.0, "t0"), ("2", 9.0, "t1"), ("3", None, "t1")]
-    # Repeating the same upsert changes nothing.
-    sinks.upsert(spark, spark.createDataFrame([("2", 9.0, "t1"), ("3", None, "t1")], schema), path, "ukey", period)
-    again = sorted(tuple(r) for r in sinks.read_keyed(spark, path, KEYED_SCHEMA).collect())
-    assert again == got
-    dupes = spark.createDataFrame([("4", 1.0, "a", 1), ("4", 2.0, "b", 2), (None, 5.0, "n", 1)],
-                                  schema + ", seq int")
+
+    def current():
+        return sorted((tuple(r) for r in sinks.read_keyed(spark, path, KEYED_SCHEMA).collect()), key=str)
+
+    # Key 5 is stored twice, as a manual re-insert would leave it.
+    initial = [("1", 1.0, "t0"), ("2", 2.0, "t0"), ("5", 5.0, "t0"), ("5", 5.0, "t0")]
+    sinks.write_keyed(spark.createDataFrame(initial, schema), path, period)
+    source = spark.createDataFrame([("2", 9.0, "t1"), ("3", None, "t1")], schema)
+    assert sinks.upsert(spark, source, path, "ukey", period) == 1
+    got = current()
+    assert got == sorted([("1", 1.0, "t0"), ("2", 9.0, "t1"), ("3", None, "t1"), ("5", 5.0, "t0"),
+                          ("5", 5.0, "t0")], key=str)
+    # Repeating the same upsert reads back the same table.
+    sinks.upsert(spark, source, path, "ukey", period)
+    assert current() == got
+    dupes = spark.createDataFrame([("4", 1.0, "a", 1), ("4", 2.0, "b", 2), (None, 5.0, "n", 1)], schema + ", seq int")
     with pytest.raises(ValueError):
         sinks.upsert(spark, dupes.drop("seq"), path, "ukey", period)
     sinks.upsert(spark, dupes, path, "ukey", period, order_by="seq")
-    rows = sinks.read_keyed(spark, path, KEYED_SCHEMA).collect()
-    assert ("4", 2.0, "b") in [tuple(r) for r in rows]
-    assert any(r.ukey is None for r in rows)
+    rows = current()
+    assert ("4", 2.0, "b") in rows and ("4", 1.0, "a") not in rows
+    assert any(r[0] is None for r in rows)
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
