@@ -7,6 +7,8 @@ folder, from where a scoring run loads it with :func:`nowcast.plans.modeling.loa
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,14 @@ def tune_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training(spark, data_dir)
     names = modeling.feature_columns(training)
     months = holdout_months()
-    results = []
-    for candidate in modeling.DEFAULT_GRID:
-        report = modeling.monthly_report(modeling.walk_forward(training, names, months, candidate))
-        results.append((candidate, modeling.mean_absolute_error(report), report))
+    base = training.checkpoint(eager=True)
+
+    def evaluate(candidate):
+        report = modeling.monthly_report(modeling.walk_forward(base, names, months, candidate)).checkpoint(eager=True)
+        return candidate, modeling.mean_absolute_error(report), report
+
+    with ThreadPoolExecutor(max_workers=len(modeling.DEFAULT_GRID)) as pool:
+        results = list(pool.map(evaluate, modeling.DEFAULT_GRID))
     zero = modeling.mean_absolute_error(results[0][2].withColumn("predicted_y_diff", F.lit(0.0)))
     best = min(results, key=lambda r: r[1])[0]
     model = modeling.fit(training, names, best)

@@ -14,6 +14,7 @@ Days of one month share a label, so data is always split by month: a model evalu
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -154,17 +155,22 @@ def walk_forward(
     features: Sequence[str],
     test_months: Sequence[int],
     settings: ModelSettings = ModelSettings(),
+    parallelism: int = 4,
 ) -> DataFrame:
     """For each test month, fit on strictly earlier months and predict that month's rows.
 
     The training table is checkpointed once so every fit reads materialised rows instead of
-    recomputing the feature plan; fits run one after another on the cluster.
+    recomputing the feature plan. Fits are independent Spark jobs submitted from a small pool
+    of driver threads, so the cluster runs several at once.
     """
     base = training.checkpoint(eager=True)
-    parts = []
-    for month in test_months:
+
+    def one(month: int) -> DataFrame:
         model = fit(base.where(F.col("year_month") < F.lit(month)), features, settings)
-        parts.append(predict(model, base.where(F.col("year_month") == F.lit(month))))
+        return predict(model, base.where(F.col("year_month") == F.lit(month)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, test_months))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
