@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nowcast.jobs import settings
 from nowcast.plans import features as plan
-from nowcast.plans.scoring import load_linear_model, score
+from nowcast.plans.scoring import load_linear_model, scale_prediction, score
 from nowcast.sources.tables import read_table
 
 
@@ -99,3 +99,58 @@ SELECT f.date, f.year_month, f.users, f.users_partial, f.users_d1, f.cum_sum_use
          + COALESCE(sc.total, 0) AS prediction
 FROM f LEFT JOIN sc ON sc.date = f.date
 """
+
+
+def model_score_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the published network's 40-column table with the older variants' saved model.
+
+    The older variants publish half the prediction as the month total, with no baseline.
+    """
+    model = load_linear_model(read_table(spark, data_dir, "model_terms"), settings.BASIC_MODEL)
+    daily, _, monthly = _inputs(spark, data_dir)
+    table = plan.feature_table_basic(daily, monthly, keys=[], allowed=settings.LIVE_ALLOW_LIST)
+    scored = scale_prediction(score(table, model), settings.OLDER_VARIANT_SCALE, output="month_total")
+    return scored.select("date", "year_month", *model.features, "prediction", "month_total")
+
+
+MODEL_SCORE_BASIC_SQL = """
+WITH s AS (
+  SELECT date, CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         CAST(COALESCE(SUM(CAST(trunc(users) AS BIGINT)), 0) AS BIGINT) AS users
+  FROM traffic_daily WHERE origin = 'RED Ondas' GROUP BY 1, 2),
+mt AS (
+  SELECT CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         CAST(COALESCE(SUM(CAST(trunc(users) AS BIGINT)), 0) AS BIGINT) AS users_total
+  FROM traffic_monthly WHERE origin = 'RED Ondas' GROUP BY 1),
+f AS (
+  SELECT s.date, s.year_month,
+         CASE WHEN count(s.users) OVER w7 = 7 THEN CAST(quantile_cont(s.users, 0.5) OVER w7 AS DOUBLE) END
+           AS users_median_window7d,
+         m1.users_total AS users_d1,
+         m1.users_total - m2.users_total AS delta_d1_d2,
+         CASE WHEN count(s.users) OVER w3 = 3 THEN stddev_samp(s.users) OVER w3 / NULLIF(avg(s.users) OVER w3, 0) END
+           AS users_cv_window3d,
+         CAST(datediff('day', s.date, last_day(s.date)) AS INTEGER) AS days_end_month
+  FROM s
+  LEFT JOIN mt m1 ON m1.year_month = CAST(strftime(date_trunc('month', s.date) - INTERVAL 1 MONTH, '%Y%m') AS INTEGER)
+  LEFT JOIN mt m2 ON m2.year_month = CAST(strftime(date_trunc('month', s.date) - INTERVAL 2 MONTH, '%Y%m') AS INTEGER)
+  WINDOW w3 AS (PARTITION BY s.year_month ORDER BY s.date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w7 AS (PARTITION BY s.year_month ORDER BY s.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+u AS (
+  UNPIVOT (SELECT date, users_median_window7d, CAST(users_d1 AS DOUBLE) AS users_d1,
+                  CAST(delta_d1_d2 AS DOUBLE) AS delta_d1_d2, users_cv_window3d,
+                  CAST(days_end_month AS DOUBLE) AS days_end_month FROM f)
+  ON users_median_window7d, users_d1, delta_d1_d2, users_cv_window3d, days_end_month
+  INTO NAME feature VALUE v),
+sc AS (
+  SELECT u.date, SUM(m.weight * u.v) AS total
+  FROM u JOIN model_terms m ON m.model_name = 'basic_v1' AND m.feature = u.feature
+  GROUP BY u.date),
+p AS (
+  SELECT f.*, (SELECT SUM(weight) FROM model_terms WHERE model_name = 'basic_v1' AND feature IS NULL)
+                + COALESCE(sc.total, 0) AS prediction
+  FROM f LEFT JOIN sc ON sc.date = f.date)
+SELECT date, year_month, users_median_window7d, users_d1, delta_d1_d2, users_cv_window3d, days_end_month,
+       prediction, prediction * 0.5 AS month_total
+FROM p
+"""

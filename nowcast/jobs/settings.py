@@ -32,6 +32,8 @@ SNAPSHOT_AT = "2024-06-01 06:00:00"
 # Scoring: the saved linear model of the live feature table and of the older one.
 LIVE_MODEL = "delta_live"
 BASIC_MODEL = "basic_v1"
+# The older variants publish this share of the prediction as the month total.
+OLDER_VARIANT_SCALE = 0.5
 # Days averaged into the monthly figure.
 FIRST_DAYS = 7
 
