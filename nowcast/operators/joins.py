@@ -108,9 +108,13 @@ def same_day_last_month(df: DataFrame, keys: Sequence[str], value: str = "users_
     both = df.select(*keys, F.explode(F.array(as_row, as_provider)).alias("e")).select(*keys, "e.*")
     w = Window.partitionBy(*keys, "ym").orderBy("pos", "role").rowsBetween(Window.unboundedPreceding, 0)
     found = F.last(F.when(F.col("role") == 0, F.struct("pos", "pv")), ignorenulls=True).over(w)
-    looked_up = both.select("role", "pos", "row", found.alias("found")).where(F.col("role") == 1)
+    looked_up = both.select(*keys, "ym", "role", "pos", "row", found.alias("found")).where(F.col("role") == 1)
+    # On the rows kept, ym equals year_month; emitting the partitioning column itself lets
+    # later joins and windows on (series, month) reuse this shuffle.
+    columns = [F.col("ym").alias(c) if c == "year_month" else F.col(c if c in keys else f"row.{c}").alias(c)
+               for c in df.columns]
     return looked_up.select(
-        "row.*",
+        *columns,
         same_day_previous_month(F.col("row.date")).alias("prev_date"),
         F.when(F.col("found.pos") == F.col("pos"), F.col("found.pv")).alias(f"{value}_prev"),
     )
