@@ -48,6 +48,8 @@ LATE_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), (
 
 
 BATCH = "batch_id"
+# Watermark delay of the on-time aggregation: positive, and shorter than any month.
+CUTOFF_DELAY = "1 day"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
@@ -151,11 +153,13 @@ def monthly_cutoff_rollup(
     """Per label and month: users of rows loaded before the month's cutoff (00:00 of the 1st of
     the next month) and the number of rows loaded at or after it.
 
-    The on-time aggregation carries the cutoff as its event time with a zero-delay watermark:
-    rows arrive in load order, and every on-time row of a month is loaded before any row dated
-    in a later month, so once a later month's rows arrive the month is closed and its state
-    dropped. Late rows are counted separately without a watermark, since they may arrive
-    weeks later.
+    The on-time aggregation carries the cutoff as its event time, with a watermark one day
+    behind the newest cutoff seen. Rows arrive in load order and every on-time row of a month
+    is loaded before any row dated in a later month, so once a later month's on-time rows
+    arrive the watermark passes the month's cutoff, the month is closed and its state dropped;
+    the open month stays a day ahead of the watermark (Spark treats an event time equal to the
+    watermark as late). Late rows are counted separately without a watermark, since they may
+    arrive weeks later.
     """
     labelled = rows.where(F.col("origin").isNotNull()).select(
         "origin",
@@ -166,7 +170,7 @@ def monthly_cutoff_rollup(
     )
     on_time = (
         labelled.where(F.col("loaded") < F.col("cutoff"))
-        .withWatermark("cutoff", "0 seconds")
+        .withWatermark("cutoff", CUTOFF_DELAY)
         .groupBy("origin", PARTITION, "cutoff")
         .agg(sum_or_zero("users").alias("users_on_time"))
     )
