@@ -65,3 +65,32 @@ l AS (
   WINDOW w AS (PARTITION BY property_id, device, year(date), month(date) ORDER BY date))
 SELECT property_id, device, date, users, prev_date, prev_users FROM l WHERE users < prev_users
 """
+
+
+def origin_series_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored label and month of the daily table: coverage, gaps, restatements and late
+    loads, to judge which labels make reliable series to model."""
+    return audits.series_health(read_table(spark, data_dir, "traffic_daily"))
+
+
+ORIGIN_SERIES_HEALTH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM traffic_daily WHERE origin IS NOT NULL),
+c AS (SELECT *, COUNT(*) AS copies FROM traffic_daily WHERE origin IS NOT NULL GROUP BY ALL),
+k AS (SELECT origin, date, property_id, device, COUNT(*) AS versions FROM d GROUP BY ALL),
+m AS (
+  SELECT origin, CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         CAST(SUM(copies) AS BIGINT) AS rows, COUNT(DISTINCT date) AS dates_present,
+         min(date) AS first_date, max(date) AS last_date,
+         CAST(SUM(copies) FILTER (WHERE loaded_at >= CAST(date_trunc('month', date) + INTERVAL 1 MONTH AS TIMESTAMP))
+              AS BIGINT) AS late_rows
+  FROM c GROUP BY 1, 2),
+r AS (
+  SELECT origin, CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         COUNT(*) FILTER (WHERE versions >= 2) AS restated_keys
+  FROM k GROUP BY 1, 2)
+SELECT m.origin, m.year_month, m.rows, m.dates_present, m.first_date, m.last_date,
+       CAST(datediff('day', m.first_date, m.last_date) + 1 - m.dates_present AS BIGINT) AS gap_days,
+       r.restated_keys, COALESCE(m.late_rows, 0) AS late_rows,
+       COALESCE(m.late_rows, 0) / m.rows AS late_share
+FROM m JOIN r ON r.origin = m.origin AND r.year_month = m.year_month
+"""

@@ -105,3 +105,44 @@ def falling_month_to_date(df: DataFrame, metric: str = "users") -> DataFrame:
         )
         .where(F.col(metric) < F.col(f"prev_{metric}"))
     )
+
+
+def series_health(df: DataFrame, label: str = "origin") -> DataFrame:
+    """Per label and month: rows, dates present, first and last date, days missing inside that
+    span, natural keys restated with 2+ distinct rows, and rows loaded after the month ended.
+
+    One scan and one shuffle of raw rows: rows are hash-partitioned on label and natural key,
+    merged into distinct rows with their copy counts and then per natural key without moving
+    again; only the per-key table is aggregated further, per label and month.
+    """
+    late = (F.col("loaded_at") >= start_of_next_month("date")).cast("long")
+    distinct = (
+        df.where(F.col(label).isNotNull())
+        .repartition(F.col(label), *[F.col(k) for k in NATURAL_KEY])
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("late_copies", F.col("copies") * late)
+    )
+    per_key = distinct.groupBy(label, *NATURAL_KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"), F.sum("late_copies").alias("late_copies")
+    )
+    per_month = per_key.groupBy(label, month_key("date").alias("year_month")).agg(
+        F.sum("copies").cast("long").alias("rows"),
+        F.count_distinct("date").alias("dates_present"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_if(F.col("versions") >= 2).alias("restated_keys"),
+        F.sum("late_copies").cast("long").alias("late_rows"),
+    )
+    return per_month.select(
+        label,
+        "year_month",
+        "rows",
+        "dates_present",
+        "first_date",
+        "last_date",
+        (F.datediff("last_date", "first_date") + 1 - F.col("dates_present")).cast("long").alias("gap_days"),
+        "restated_keys",
+        "late_rows",
+        (F.col("late_rows") / F.col("rows")).alias("late_share"),
+    )
