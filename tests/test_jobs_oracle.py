@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Every job that has its own SQL statement returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, sf_dir, job, sql):
+def test_job_matches_its_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir).toPandas(), duckdb_result(sf_dir, sql))
 
 
@@ -68,7 +68,7 @@ ODD_SAFE = [c for c in CASES if c[0] not in (cleaning.cast_metrics, cleaning.ext
 
 
 @pytest.mark.parametrize("job, sql", ODD_SAFE, ids=[job.__name__ for job, _ in ODD_SAFE])
-def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, job, sql):
     """The small copy with NULL metrics and labels, repeated rows and repeated keys."""
     import os
 
