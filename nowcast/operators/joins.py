@@ -77,6 +77,13 @@ def assert_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
             raise ValueError(f"join key repeated on the {side} side: {found[0].asDict()}")
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two tables that must match one to one on ``keys``; raises instead of joining when
+    either side repeats a key."""
+    assert_one_to_one(left, right, keys)
+    return left.join(right, list(keys), how)
+
+
 def same_day_last_month(df: DataFrame, keys: Sequence[str], value: str = "users_partial") -> DataFrame:
     """Attach ``prev_date`` (one calendar month earlier, day clamped) and ``value`` on that date.
 

@@ -192,7 +192,23 @@ def test_one_to_one_check_raises(spark):
     right = spark.createDataFrame([(1,)], "k int")
     with pytest.raises(ValueError, match="left"):
         joins.assert_one_to_one(left, right, ["k"])
-    joins.assert_one_to_one(right, right, ["k"])
+    with pytest.raises(ValueError, match="right"):
+        joins.join_one_to_one(right, left, ["k"])
+    assert joins.join_one_to_one(right, right, ["k"]).count() == 1
+
+
+def test_csv_date_that_does_not_parse_fails(spark, tmp_path):
+    from nowcast.sources.tables import read_traffic_csv
+
+    # A made-up CSV file with a broken date field.
+    path = tmp_path / "bad"
+    path.mkdir()
+    (path / "part.csv").write_text(
+        "date,origin,property_id,device,users,sessions,pageviews,loaded_at\n"
+        "2023-13-45,A,1,desktop,1.0,1.0,1.0,2023-01-02T00:00:00.000000\n"
+    )
+    with pytest.raises(Exception):
+        read_traffic_csv(spark, str(path)).collect()
 
 
 def test_column_contract_refuses_mismatch(spark):
