@@ -85,13 +85,16 @@ def write_keyed(df: DataFrame, path: str, period: Column, version: int = 0) -> N
 def read_keyed(spark: SparkSession, path: str, schema, key: str = "ukey") -> DataFrame:
     """The current rows of a keyed table: for each key, the rows of its newest version.
 
-    Rows with a NULL key never match another row, so all of them are kept. The window
-    partition is one key's versions.
+    Rows with a NULL key never match another row, so all of them are kept, and they bypass the
+    per-key window (which would otherwise gather every NULL-key row into one partition). A
+    window partition is one key's versions.
     """
     table = spark.read.parquet(path)
+    columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+    keyed = table.where(F.col(key).isNotNull())
     newest = F.max(VERSION).over(Window.partitionBy(key))
-    current = table.withColumn("_newest", newest).where(F.col(key).isNull() | (F.col(VERSION) == F.col("_newest")))
-    return current.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    current = keyed.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
+    return current.select(*columns).unionByName(table.where(F.col(key).isNull()).select(*columns))
 
 
 def next_version(spark: SparkSession, path: str) -> int:
