@@ -114,8 +114,9 @@ def latest_per_key(df: DataFrame, key: str, order_by: str | None) -> DataFrame:
             raise ValueError(f"source repeats key {repeated[0][key]!r} and no order column was given")
         return df
     w = Window.partitionBy(key).orderBy(F.col(order_by).desc())
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col(key).isNull() | (F.col("_rank") == 1)).drop("_rank", order_by)
+    ranked = df.where(F.col(key).isNotNull()).withColumn("_rank", F.row_number().over(w))
+    last = ranked.where(F.col("_rank") == 1).drop("_rank", order_by)
+    return last.unionByName(df.where(F.col(key).isNull()).drop(order_by))
 
 
 def upsert(
