@@ -211,3 +211,33 @@ def test_rolling_block_laws(spark, rows):
     assert _records(full[full.origin == "A"]) == _records(table(df.where("origin = 'A'")))
     cut = max(r[0] for r in rows)
     assert _records(full[full.date < cut]) == _records(table(df.where(df.date < cut)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.dates(min_value=dt.date(1999, 1, 1), max_value=dt.date(2031, 12, 31)), min_size=1, max_size=60),
+       shift=st.integers(min_value=-30, max_value=30))
+def test_calendar_functions_match_python_calendar(spark, days, shift):
+    from nowcast.functions import calendar as c
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    rows = df.select(
+        "d",
+        c.month_key("d").alias("key"),
+        c.shift_month_key(c.month_key("d"), shift).alias("shifted"),
+        c.frac_of_month("d").alias("frac"),
+        c.weekday("d").alias("weekday"),
+        c.days_to_month_end("d").alias("left"),
+        c.same_day_previous_month("d").alias("prev"),
+        c.day_key("d").alias("day_key"),
+    ).collect()
+    for r in rows:
+        d = r.d
+        nxt = d + dt.timedelta(days=1)
+        year, month = month_back(d, -shift)
+        assert r.key == d.year * 100 + d.month
+        assert r.shifted == year * 100 + month
+        assert r.frac == round(d.day / cal.monthrange(nxt.year, nxt.month)[1], 2)
+        assert r.weekday == d.weekday()
+        assert r.left == cal.monthrange(d.year, d.month)[1] - d.day
+        assert r.prev == same_day_previous_month(d)
+        assert r.day_key == d.strftime("%Y%m%d")
