@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nowcast.jobs import features, settings
 from nowcast.plans import modeling
-from nowcast.session import scratch_path
+from nowcast.session import reliable_checkpoint, scratch_path
 
 # Least squares on the month's pace (month-to-date users over last month's total, per share of
 # the month elapsed), predicting the change as a fraction of last month's total.
@@ -32,7 +32,7 @@ def holdout_months() -> list[int]:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.training_table(spark, data_dir).checkpoint(eager=True)
+    return reliable_checkpoint(features.training_table(spark, data_dir))
 
 
 def train_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,10 @@ def tune_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training(spark, data_dir)
     names = modeling.feature_columns(training)
     months = holdout_months()
-    base = training.checkpoint(eager=True)
+    base = reliable_checkpoint(training)
 
     def evaluate(candidate):
-        report = modeling.monthly_report(modeling.walk_forward(base, names, months, candidate)).checkpoint(eager=True)
+        report = reliable_checkpoint(modeling.monthly_report(modeling.walk_forward(base, names, months, candidate)))
         return candidate, modeling.mean_absolute_error(report), report
 
     with ThreadPoolExecutor(max_workers=len(modeling.DEFAULT_GRID)) as pool:

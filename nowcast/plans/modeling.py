@@ -14,8 +14,8 @@ Days of one month share a label, so data is always split by month: a model evalu
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
+from nowcast.session import reliable_checkpoint
+
 LABEL = "y_diff"
 TARGET = "scaled_y_diff"
 NON_FEATURES = ("y", "y_diff", "date", "year_month")
@@ -163,7 +165,7 @@ def walk_forward(
     recomputing the feature plan. Fits are independent Spark jobs submitted from a small pool
     of driver threads, so the cluster runs several at once.
     """
-    base = training.checkpoint(eager=True)
+    base = reliable_checkpoint(training)
 
     def one(month: int) -> DataFrame:
         model = fit(base.where(F.col("year_month") < F.lit(month)), features, settings)
