@@ -78,6 +78,15 @@ def test_feature_table_golden_rows(golden):
             assert _close(rows[date][col], value), (date, col, rows[date][col], value)
 
 
+def test_last_month_lookup_in_month_to_date_series(golden):
+    daily, mtd, monthly = golden
+    table = features.feature_table(daily, mtd, monthly, keys=[], allowed=["A"], last_month_from="month_to_date",
+                                   columns=["users_partial", "partial_today_vs_lastmonth"])
+    rows = {r.date: r.partial_today_vs_lastmonth for r in table.collect()}
+    # 1 and 2 February have month-to-date rows; 5 February has none.
+    assert rows[D(2023, 3, 1)] == -2 and rows[D(2023, 3, 2)] == 0 and rows[D(2023, 3, 5)] is None
+
+
 def test_month_lags_trend_and_targets(golden):
     daily, mtd, monthly = golden
     table = features.training_table(features.feature_table(daily, mtd, monthly, keys=[], allowed=["A"]),
