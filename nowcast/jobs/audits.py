@@ -49,6 +49,16 @@ def origin_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_variants(read_table(spark, data_dir, "traffic_daily"), settings.NETWORK_ALLOW_LIST)
 
 
+ORIGIN_LABEL_VARIANTS_SQL = r"""
+WITH c AS (SELECT origin, COUNT(*) AS rows FROM traffic_daily WHERE origin IS NOT NULL GROUP BY 1),
+a AS (SELECT unnest(['RED Ondas', 'Radio Faro', 'Canal Brisa', 'Ondas']) AS allowed)
+SELECT a.allowed, c.origin AS label, c.rows
+FROM c JOIN a
+  ON lower(regexp_replace(nfc_normalize(c.origin), '^\s+|\s+$', '', 'g')) = lower(nfc_normalize(a.allowed))
+WHERE c.origin <> a.allowed
+"""
+
+
 def mtd_monotonic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date user counts that fall from one present day to the next within a month."""
     return audits.falling_month_to_date(read_table(spark, data_dir, "traffic_mtd"))

@@ -54,6 +54,7 @@ CASES = [
     (audits.late_row_report, audits.LATE_ROW_REPORT_SQL),
     (audits.mtd_monotonic_check, audits.MTD_MONOTONIC_CHECK_SQL),
     (audits.origin_series_health, audits.ORIGIN_SERIES_HEALTH_SQL),
+    (audits.origin_label_variants, audits.ORIGIN_LABEL_VARIANTS_SQL),
     (features.model_score, features.MODEL_SCORE_SQL),
     (features.model_score_basic, features.MODEL_SCORE_BASIC_SQL),
 ]
