@@ -55,6 +55,11 @@ CASES = [
     (audits.mtd_monotonic_check, audits.MTD_MONOTONIC_CHECK_SQL),
     (audits.origin_series_health, audits.ORIGIN_SERIES_HEALTH_SQL),
     (audits.origin_label_variants, audits.ORIGIN_LABEL_VARIANTS_SQL),
+    (features.feature_table, features.FEATURE_TABLE_SQL),
+    (features.feature_table_basic, features.FEATURE_TABLE_BASIC_SQL),
+    (features.feature_table_by_origin, features.FEATURE_TABLE_BY_ORIGIN_SQL),
+    (features.training_table, features.TRAINING_TABLE_SQL),
+    (features.training_table_by_origin, features.TRAINING_TABLE_BY_ORIGIN_SQL),
     (features.model_score, features.MODEL_SCORE_SQL),
     (features.model_score_basic, features.MODEL_SCORE_BASIC_SQL),
 ]
