@@ -65,6 +65,46 @@ def predict_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PREDICT_OUTPUTS_SQL = """
+WITH s AS (
+  SELECT date, CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         CAST(COALESCE(SUM(CAST(trunc(users) AS BIGINT)), 0) AS BIGINT) AS users
+  FROM traffic_daily WHERE origin = 'RED Ondas' GROUP BY 1, 2),
+p AS (
+  SELECT date, CAST(COALESCE(SUM(CAST(trunc(users) AS BIGINT)), 0) AS BIGINT) AS users
+  FROM traffic_mtd WHERE origin = 'RED Ondas' GROUP BY 1),
+mt AS (
+  SELECT CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month,
+         CAST(COALESCE(SUM(CAST(trunc(users) AS BIGINT)), 0) AS BIGINT) AS users_total
+  FROM traffic_monthly WHERE origin = 'RED Ondas' GROUP BY 1),
+f AS (
+  SELECT s.date, s.year_month, p.users AS users_partial, mt.users_total AS users_d1,
+         SUM(s.users) OVER (PARTITION BY s.year_month ORDER BY s.date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_sum_users,
+         round(day(s.date) / day(last_day(s.date + INTERVAL 1 DAY)), 2) AS frac_of_month,
+         stddev_samp(s.users) OVER w7 / NULLIF(avg(s.users) OVER w7, 0) AS users_cv_window_7d,
+         row_number() OVER (PARTITION BY s.year_month ORDER BY s.date) AS rank_in_month
+  FROM s
+  LEFT JOIN p ON p.date = s.date
+  LEFT JOIN mt ON mt.year_month = CAST(strftime(date_trunc('month', s.date) - INTERVAL 1 MONTH, '%Y%m') AS INTEGER)
+  WINDOW w7 AS (PARTITION BY s.year_month ORDER BY s.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+m AS (
+  SELECT feature, weight FROM model_terms WHERE model_name = 'delta_live' AND feature IS NOT NULL),
+scored AS (
+  SELECT f.date, f.year_month, f.rank_in_month,
+         f.users_d1 + (SELECT SUM(weight) FROM model_terms WHERE model_name = 'delta_live' AND feature IS NULL)
+           + COALESCE((SELECT SUM(weight) FROM m WHERE feature = 'users_partial'), 0) * COALESCE(f.users_partial, 0)
+           + COALESCE((SELECT SUM(weight) FROM m WHERE feature = 'users_d1'), 0) * COALESCE(f.users_d1, 0)
+           + COALESCE((SELECT SUM(weight) FROM m WHERE feature = 'cum_sum_users'), 0) * COALESCE(f.cum_sum_users, 0)
+           + COALESCE((SELECT SUM(weight) FROM m WHERE feature = 'frac_of_month'), 0) * COALESCE(f.frac_of_month, 0)
+           + COALESCE((SELECT SUM(weight) FROM m WHERE feature = 'users_cv_window_7d'), 0)
+             * COALESCE(f.users_cv_window_7d, 0) AS value
+  FROM f)
+SELECT year_month, CAST(trunc(avg(value)) AS BIGINT) AS month_total, CAST(count(*) AS INTEGER) AS n_dates
+FROM scored WHERE rank_in_month <= 7 GROUP BY 1
+"""
+
+
 def live_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Month and day result rows of the live run as of the configured day."""
     model = load_linear_model(read_table(spark, data_dir, "model_terms"), settings.LIVE_MODEL)

@@ -61,6 +61,7 @@ CASES = [
     (features.training_table, features.TRAINING_TABLE_SQL),
     (features.training_table_by_origin, features.TRAINING_TABLE_BY_ORIGIN_SQL),
     (features.model_score, features.MODEL_SCORE_SQL),
+    (publishing.predict_outputs, publishing.PREDICT_OUTPUTS_SQL),
     (features.model_score_basic, features.MODEL_SCORE_BASIC_SQL),
 ]
 
