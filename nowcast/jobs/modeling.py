@@ -77,3 +77,19 @@ def tune_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(c.label(), c.kind, float(mae), c == best) for c, mae, _ in results]
     rows.append(("no change", "baseline", float(zero), False))
     return spark.createDataFrame(rows, "setting string, kind string, walk_forward_mae double, chosen boolean")
+
+
+def train_delta_model_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one model across every label's series on months before the hold-out period, save it,
+    and report each label's held-out months: the true change and the mean predicted change.
+
+    The training table grows with the number of labels; the fit runs distributed in Spark ML.
+    """
+    training = reliable_checkpoint(features.training_table_by_origin(spark, data_dir))
+    names = modeling.feature_columns(training, keys=["origin"])
+    fitted = training.where(F.col("year_month") < F.lit(settings.HOLDOUT_START))
+    model = modeling.fit(fitted, names, modeling.CROSS_SERIES)
+    modeling.save(model, names, scratch_path(spark, "delta-model-by-origin"))
+    held_out = training.where(F.col("year_month").between(settings.HOLDOUT_START, settings.HOLDOUT_END))
+    report = modeling.monthly_report(modeling.predict(model, held_out), keys=["origin"])
+    return report.select("origin", "year_month", "y_diff", "predicted_y_diff")

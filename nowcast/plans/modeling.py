@@ -189,6 +189,15 @@ def mean_absolute_error(report: DataFrame, prediction: str = "predicted_y_diff")
 # an estimate of this month's total relative to last month's.
 PACE = (("progress_ratio_by_elapsed", PROGRESS_FEATURES[1][1]),)
 
+# The month's change implied by its pace: month-to-date users stretched to the whole month by
+# the share elapsed, minus last month's total. Unscaled, so series of any size share one model.
+PACE_CHANGE = (("pace_change", "users_partial / NULLIF(frac_of_month, 0) - users_d1"),)
+
+# One model across many series: boosted trees on the implied change and its inputs.
+CROSS_SERIES = ModelSettings(
+    "gbt", {"maxDepth": 3, "maxIter": 30}, derived=PACE_CHANGE, only=("frac_of_month", "users_d1", "users_partial")
+)
+
 DEFAULT_GRID = (
     ModelSettings("linear", {"regParam": 0.0}, scale="users_d1", derived=PACE, only=()),
     ModelSettings("linear", {"regParam": 0.0}, scale="users_d1", derived=PROGRESS_FEATURES, only=("frac_of_month",)),

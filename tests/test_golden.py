@@ -326,6 +326,15 @@ def test_models_beat_no_change_on_held_out_months(spark, sf_dir):
     assert mae < report.y_diff.abs().mean()
 
 
+def test_one_model_across_labels_beats_no_change(spark, sf_dir):
+    from nowcast.jobs import modeling
+
+    report = modeling.train_delta_model_by_origin(spark, sf_dir).toPandas().dropna(subset=["y_diff"])
+    assert report.origin.nunique() > 1
+    mae = (report.predicted_y_diff - report.y_diff).abs().mean()
+    assert mae < report.y_diff.abs().mean()
+
+
 def test_environment_has_test_data():
     from conftest import data_root
 
