@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 PERIOD = "period"
 VERSION = "version"
@@ -89,7 +90,8 @@ def read_keyed(spark: SparkSession, path: str, schema, key: str = "ukey") -> Dat
     per-key window (which would otherwise gather every NULL-key row into one partition). A
     window partition is one key's versions.
     """
-    table = spark.read.parquet(path)
+    stored = StructType([*schema.fields, StructField(VERSION, LongType())])
+    table = spark.read.schema(stored).parquet(path)
     columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     keyed = table.where(F.col(key).isNotNull())
     newest = F.max(VERSION).over(Window.partitionBy(key))
@@ -99,7 +101,7 @@ def read_keyed(spark: SparkSession, path: str, schema, key: str = "ukey") -> Dat
 
 def next_version(spark: SparkSession, path: str) -> int:
     """One more than the newest version written to a keyed table (one small aggregate)."""
-    newest = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    newest = spark.read.schema(StructType([StructField(VERSION, LongType())])).parquet(path).agg(F.max(VERSION)).first()[0]
     return 0 if newest is None else int(newest) + 1
 
 

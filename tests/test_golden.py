@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nowcast.functions import calendar, text
@@ -339,3 +341,37 @@ def test_environment_has_test_data():
     from conftest import data_root
 
     assert os.path.isdir(os.path.join(data_root(), "sf0.01"))
+
+
+KEYS = st.sampled_from(["a", "b", "c", "d", None])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    initial=st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 9))), max_size=6),
+    batches=st.lists(st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 9))), max_size=5), max_size=3),
+)
+def test_upserts_match_merge_semantics(spark, initial, batches):
+    """A sequence of upserts reads back as row-by-row merges would leave the table: matched keys
+    take the newest values (NULL included), other keys keep all their rows, NULL keys pile up."""
+    import tempfile
+
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    schema = StructType([StructField("ukey", StringType()), StructField("value", DoubleType()),
+                         StructField("created_at", StringType())])
+    period = F.coalesce(F.col("ukey"), F.lit("none"))
+    rows = [(k, None if v is None else float(v), "t0") for k, v in initial]
+    sinks.write_keyed(spark.createDataFrame(rows, schema), path, period)
+    expected = list(rows)
+    for n, batch in enumerate(batches, start=1):
+        source = [(k, None if v is None else float(v), f"t{n}", i) for i, (k, v) in enumerate(batch)]
+        df = spark.createDataFrame(source, "ukey string, value double, created_at string, seq int")
+        sinks.upsert(spark, df, path, "ukey", period, order_by="seq")
+        latest = {}
+        for k, v, c, i in source:
+            if k is not None:
+                latest[k] = (k, v, c)
+        expected = [r for r in expected if r[0] is None or r[0] not in latest]
+        expected += list(latest.values()) + [(k, v, c) for k, v, c, _ in source if k is None]
+    got = [tuple(r) for r in sinks.read_keyed(spark, path, schema).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
