@@ -241,3 +241,49 @@ def test_calendar_functions_match_python_calendar(spark, days, shift):
         assert r.left == cal.monthrange(d.year, d.month)[1] - d.day
         assert r.prev == same_day_previous_month(d)
         assert r.day_key == d.strftime("%Y%m%d")
+
+
+LOOKUP_DAYS = [dt.date(2023, 12, 1) + dt.timedelta(days=i) for i in range(152)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    picked=st.dictionaries(
+        st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(LOOKUP_DAYS)),
+        st.one_of(st.none(), st.integers(0, 1000)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_same_day_last_month_matches_lookup(spark, picked):
+    from nowcast.operators.joins import same_day_last_month
+
+    rows = [(o, d, d.year * 100 + d.month, v) for (o, d), v in picked.items()]
+    df = spark.createDataFrame(rows, "origin string, date date, year_month int, users_partial long")
+    got = {(r.origin, r.date): (r.prev_date, r.users_partial_prev)
+           for r in same_day_last_month(df, ["origin"]).collect()}
+    assert len(got) == len(rows)
+    for (o, d), _ in picked.items():
+        prev = same_day_previous_month(d)
+        assert got[(o, d)] == (prev, picked.get((o, prev)))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    totals=st.dictionaries(st.sampled_from([y * 100 + m for y in (2023, 2024) for m in range(1, 13)]),
+                           st.integers(0, 10_000), max_size=24),
+    days=st.lists(st.sampled_from([dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(730)]), min_size=1,
+                  max_size=30, unique=True),
+)
+def test_month_lags_match_calendar_lookup(spark, totals, days):
+    from nowcast.operators.joins import month_lags
+
+    daily = spark.createDataFrame([(d, d.year * 100 + d.month) for d in days], "date date, year_month int")
+    monthly = spark.createDataFrame(list(totals.items()) or [(190001, 0)], "year_month int, users_total long")
+    got = {r.date: (r.users_d1, r.users_d2, r.users_d3) for r in month_lags(daily, monthly, []).collect()}
+    for d in days:
+        want = []
+        for k in (1, 2, 3):
+            year, month = month_back(d, k)
+            want.append(totals.get(year * 100 + month))
+        assert got[d] == tuple(want)
