@@ -148,7 +148,7 @@ def running_month_totals(rows: DataFrame, result_path: str, checkpoint: str) ->
 
 
 def monthly_cutoff_rollup(
-    rows: DataFrame, on_time_path: str, late_path: str, checkpoint: str
+    rows: DataFrame, on_time_path: str, late_path: str, checkpoint: str, close_delay: str = CUTOFF_DELAY
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Per label and month: users of rows loaded before the month's cutoff (00:00 of the 1st of
     the next month) and the number of rows loaded at or after it.
@@ -160,6 +160,10 @@ def monthly_cutoff_rollup(
     the open month stays a day ahead of the watermark (Spark treats an event time equal to the
     watermark as late). Late rows are counted separately without a watermark, since they may
     arrive weeks later.
+
+    ``close_delay`` is how far past a later month's cutoff a month stays open. Arrivals out of
+    load order by less than that are still counted; a longer delay (say "40 days", about one
+    month of disorder) keeps more months' state open in exchange.
     """
     labelled = rows.where(F.col("origin").isNotNull()).select(
         "origin",
@@ -170,7 +174,7 @@ def monthly_cutoff_rollup(
     )
     on_time = (
         labelled.where(F.col("loaded") < F.col("cutoff"))
-        .withWatermark("cutoff", CUTOFF_DELAY)
+        .withWatermark("cutoff", close_delay)
         .groupBy("origin", PARTITION, "cutoff")
         .agg(sum_or_zero("users").alias("users_on_time"))
     )
