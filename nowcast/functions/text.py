@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType
 
+# Bucket name for every label outside an allow-list, NULL included, as the result tables spell it.
 OTHER_BUCKET = "Otros"
 
 
