@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nowcast.operators.windows import first_n_per_month
@@ -94,15 +94,20 @@ def first_n_mean(daily: DataFrame, keys: Sequence[str], value: str, n: int = 7)
     truncated toward zero, and how many rows were used. Later rows never change it."""
     first = first_n_per_month(daily, keys, n)
     return first.groupBy(*keys, "year_month").agg(
-        F.avg(value).cast("long").alias(f"first_n_mean"),
+        F.avg(value).cast("long").alias("first_n_mean"),
         F.count(F.lit(1)).cast("int").alias("n_dates"),
     )
 
 
 def latest_period_rows(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each series' newest month present (a semi-join on the per-series maximum)."""
-    newest = daily.groupBy(*keys).agg(F.max("year_month").alias("year_month"))
-    return daily.join(newest, [*keys, "year_month"], "left_semi")
+    """The rows of each series' newest month present.
+
+    A window maximum over each series' rolled-up rows (one per date, so a window partition is
+    bounded by the length of the history), instead of a semi-join whose second branch would
+    read the raw table again.
+    """
+    newest = F.max("year_month").over(Window.partitionBy(*keys))
+    return daily.withColumn("_newest", newest).where(F.col("year_month") == F.col("_newest")).drop("_newest")
 
 
 def predict_outputs(scored: DataFrame, keys: Sequence[str], value: str = "nowcast", n: int = 7):

@@ -32,16 +32,20 @@ def column_report(catalog: DataFrame, candidate: Sequence[str]) -> DataFrame:
     case-sensitive; NULL on either side is false) and ``table_ok`` (every position matches).
     """
     names = F.array(*[F.lit(c) for c in candidate]) if candidate else F.array().cast("array<string>")
-    lengths = catalog.groupBy("table_name").agg(F.max("ordinal_position").alias("_n"))
-    positions = lengths.select(
+    # One pass: each table's columns as a position -> name map (a table has few columns).
+    tables = catalog.groupBy("table_name").agg(
+        F.max("ordinal_position").alias("_n"),
+        F.map_from_entries(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("_columns"),
+    )
+    positions = tables.select(
         "table_name",
+        "_columns",
         F.explode(F.sequence(F.lit(1), F.greatest(F.col("_n"), F.lit(len(candidate))))).alias("position"),
     )
-    entries = catalog.select("table_name", F.col("ordinal_position").alias("position"), F.col("column_name").alias("expected"))
-    report = positions.join(entries, ["table_name", "position"], "left").select(
+    report = positions.select(
         "table_name",
         F.col("position").cast("int").alias("position"),
-        "expected",
+        F.try_element_at(F.col("_columns"), F.col("position")).alias("expected"),
         F.try_element_at(names, F.col("position")).alias("actual"),
     )
     report = report.withColumn("matches", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
