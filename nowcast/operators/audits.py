@@ -17,17 +17,14 @@ NATURAL_KEY = ("date", "property_id", "device")
 def duplicate_rows(tables: Mapping[str, DataFrame], key: Sequence[str] = NATURAL_KEY) -> DataFrame:
     """Per table: all rows, distinct rows, extra copies and keys restated with 2+ distinct rows.
 
-    Rows are hash-partitioned on the natural key once; grouping by all columns and then by the
-    key both reuse that partitioning, so each table is shuffled a single time. NULL equals
+    Copies are counted by grouping on every column, which Spark pre-aggregates on the map side,
+    so even a group of identical rows holding a large share of the table shrinks to one row per
+    task before the shuffle; the distinct rows are then grouped by natural key. NULL equals
     NULL in both groupings.
     """
     parts = []
     for name, df in tables.items():
-        distinct = (
-            df.repartition(*[F.col(k) for k in key])
-            .groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("copies"))
-        )
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         per_key = distinct.groupBy(*key).agg(
             F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
         )
@@ -111,14 +108,13 @@ def series_health(df: DataFrame, label: str = "origin") -> DataFrame:
     """Per label and month: rows, dates present, first and last date, days missing inside that
     span, natural keys restated with 2+ distinct rows, and rows loaded after the month ended.
 
-    One scan and one shuffle of raw rows: rows are hash-partitioned on label and natural key,
-    merged into distinct rows with their copy counts and then per natural key without moving
-    again; only the per-key table is aggregated further, per label and month.
+    One scan: rows are merged into distinct rows with their copy counts (pre-aggregated on the
+    map side, so a large group of identical copies shrinks before any shuffle), then per
+    natural key, then per label and month; each level is smaller than the one before.
     """
     late = (F.col("loaded_at") >= start_of_next_month("date")).cast("long")
     distinct = (
         df.where(F.col(label).isNotNull())
-        .repartition(F.col(label), *[F.col(k) for k in NATURAL_KEY])
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("late_copies", F.col("copies") * late)
