@@ -40,3 +40,10 @@ def test_rolling_block_is_one_window_shuffle(spark, sf_dir):
     plan = plan_text(series.rolling_features(spark, sf_dir))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the rollup, then the window
     assert plan.count("Window [") == 1
+
+
+def test_multi_series_plans_never_gather_into_one_partition(spark, sf_dir):
+    for job in (features.feature_table_by_origin, features.training_table_by_origin, series.rolling_features,
+                series.last_month_comparison, series.latest_period_rows):
+        plan = plan_text(job(spark, sf_dir))
+        assert "SinglePartition" not in plan, job.__name__
