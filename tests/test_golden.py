@@ -375,3 +375,20 @@ def test_upserts_match_merge_semantics(spark, initial, batches):
         expected += list(latest.values()) + [(k, v, c) for k, v, c, _ in source if k is None]
     got = [tuple(r) for r in sinks.read_keyed(spark, path, schema).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_saved_model_loads_and_scores_the_same(spark, sf_dir, tmp_path):
+    from nowcast.jobs import features as feature_jobs
+    from nowcast.plans import modeling
+
+    training = feature_jobs.training_table(spark, sf_dir)
+    names = modeling.feature_columns(training)
+    model = modeling.fit(training.where("year_month < 202401"), names, modeling.DEFAULT_GRID[1])
+    path = str(tmp_path / "model")
+    modeling.save(model, names, path)
+    loaded, loaded_names = modeling.load(spark, path)
+    assert loaded_names == names
+    rows = training.where("year_month >= 202401").drop("y", "y_diff")
+    direct = {r.date: r.prediction for r in modeling.predict(model, rows).collect()}
+    scored = {r.date: r.prediction for r in scoring.score(rows, loaded).collect()}
+    assert direct.keys() == scored.keys() and all(_close(direct[d], scored[d], 6) for d in direct)
