@@ -41,7 +41,7 @@ def train_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training(spark, data_dir)
     names = modeling.feature_columns(training)
     model = modeling.fit(training.where(F.col("year_month") < F.lit(settings.HOLDOUT_START)), names, DEFAULT_MODEL)
-    modeling.save(model, names, scratch_path(spark, "delta-model"))
+    modeling.save(model, names, scratch_path(spark, "delta-model"), DEFAULT_MODEL)
     held_out = training.where(F.col("year_month").between(settings.HOLDOUT_START, settings.HOLDOUT_END))
     report = modeling.monthly_report(modeling.predict(model, held_out))
     return report.select("year_month", "y_diff", "predicted_y_diff")
@@ -73,7 +73,7 @@ def tune_delta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     zero = modeling.mean_absolute_error(results[0][2].withColumn("predicted_y_diff", F.lit(0.0)))
     best = min(results, key=lambda r: r[1])[0]
     model = modeling.fit(training, names, best)
-    modeling.save(model, names, scratch_path(spark, "delta-model-tuned"))
+    modeling.save(model, names, scratch_path(spark, "delta-model-tuned"), best)
     rows = [(c.label(), c.kind, float(mae), c == best) for c, mae, _ in results]
     rows.append(("no change", "baseline", float(zero), False))
     return spark.createDataFrame(rows, "setting string, kind string, walk_forward_mae double, chosen boolean")
@@ -89,7 +89,7 @@ def train_delta_model_by_origin(spark: SparkSession, data_dir: str) -> DataFrame
     names = modeling.feature_columns(training, keys=["origin"])
     fitted = training.where(F.col("year_month") < F.lit(settings.HOLDOUT_START))
     model = modeling.fit(fitted, names, modeling.CROSS_SERIES)
-    modeling.save(model, names, scratch_path(spark, "delta-model-by-origin"))
+    modeling.save(model, names, scratch_path(spark, "delta-model-by-origin"), modeling.CROSS_SERIES)
     held_out = training.where(F.col("year_month").between(settings.HOLDOUT_START, settings.HOLDOUT_END))
     report = modeling.monthly_report(modeling.predict(model, held_out), keys=["origin"])
     return report.select("origin", "year_month", "y_diff", "predicted_y_diff")

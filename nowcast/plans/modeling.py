@@ -125,12 +125,25 @@ def fit(training: DataFrame, features: Sequence[str], settings: ModelSettings =
     return build_pipeline(features, settings).fit(trainable(training, settings.scale))
 
 
-def save(model: PipelineModel, features: Sequence[str], path: str) -> None:
+def model_features(features: Sequence[str], settings: ModelSettings) -> list[tuple[str, str | None]]:
+    """The features a model consumes, in assembler order: table columns (expression ``None``)
+    then derived features with their SQL expressions."""
+    base = [f for f in features if settings.only is None or f in settings.only]
+    return [(f, None) for f in base] + [(name, expr) for name, expr in settings.derived]
+
+
+def save(model: PipelineModel, features: Sequence[str], path: str, settings: ModelSettings | None = None) -> None:
     """Save the fitted pipeline and, beside it, its ordered feature list as a small table, in a
-    new folder (an existing one is an error, never replaced)."""
+    new folder (an existing one is an error, never replaced).
+
+    With ``settings`` the list holds exactly the features the model consumes (table columns,
+    then derived features with their expressions); otherwise the given columns.
+    """
     model.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
-    table = spark.createDataFrame(list(enumerate(features, start=1)), "position int, feature string")
+    used = model_features(features, settings) if settings is not None else [(f, None) for f in features]
+    rows = [(i, name, expr) for i, (name, expr) in enumerate(used, start=1)]
+    table = spark.createDataFrame(rows, "position int, feature string, expression string")
     table.coalesce(1).write.mode("errorifexists").parquet(f"{path}/features")
 
 

@@ -383,11 +383,12 @@ def test_saved_model_loads_and_scores_the_same(spark, sf_dir, tmp_path):
 
     training = feature_jobs.training_table(spark, sf_dir)
     names = modeling.feature_columns(training)
-    model = modeling.fit(training.where("year_month < 202401"), names, modeling.DEFAULT_GRID[1])
+    chosen = modeling.DEFAULT_GRID[1]
+    model = modeling.fit(training.where("year_month < 202401"), names, chosen)
     path = str(tmp_path / "model")
-    modeling.save(model, names, path)
+    modeling.save(model, names, path, chosen)
     loaded, loaded_names = modeling.load(spark, path)
-    assert loaded_names == names
+    assert loaded_names == ["frac_of_month", *[name for name, _ in chosen.derived]]
     rows = training.where("year_month >= 202401").drop("y", "y_diff")
     direct = {r.date: r.prediction for r in modeling.predict(model, rows).collect()}
     scored = {r.date: r.prediction for r in scoring.score(rows, loaded).collect()}
