@@ -178,7 +178,8 @@ def choose(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents drawn by their rates, none repeated; a document's draw follows from its id."""
     packed = docs.select(F.struct("*").alias("row"), "text")
     classifier = DomainClassifier(docs, labels)
-    scored = classifier.score(packed)
+    # Counting here also keeps the optimiser from repeating the scores inside the filter.
+    scored = classifier.score(packed).observe("scored_documents", F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("row.doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return scored.where(drawn < fit_rates(scored, most=1.0)).select("row.*")
 

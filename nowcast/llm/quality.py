@@ -119,6 +119,8 @@ def passes(policy: str, bits: str = "failed_bits") -> Column:
 def keep(docs: DataFrame, policies: list[str], text_col: str = "text") -> DataFrame:
     """The rows that pass every policy, in place: nothing is shuffled or joined."""
     entries = ledger(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), id_col="row")
+    # Counting here also keeps the optimiser from repeating all measurements inside the filter.
+    entries = entries.observe("judged_documents", F.count("*").alias("rows"))
     for policy in policies:
         entries = entries.where(passes(policy))
     return entries.select("row.*")
