@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType
+from pyspark.sql.types import MapType, StringType
 
 # Bucket name for every label outside an allow-list, NULL included, as the result tables spell it.
 OTHER_BUCKET = "Otros"
@@ -45,25 +45,44 @@ def equals_ignoring_case(c: str | Column, name: str) -> Column:
     return F.lower(F.rtrim(_col(c))) == F.lower(F.rtrim(F.lit(name)))
 
 
+def starts_in_any_case(c: str | Column, name: str) -> Column:
+    """True where the text starts with any case form of the name's first letter.
+
+    Wider than :func:`equals_ignoring_case`, but a scan can apply it to its row groups.
+    """
+    if not name.strip():
+        return F.lit(True)
+    first = name[0].lower()
+    forms = [char for char in map(chr, range(0x3000)) if char.lower()[:1] == first] or [name[0]]
+    condition = F.lit(False)
+    for char in forms:
+        condition |= _col(c).startswith(char)
+    return condition
+
+
 def bucket_label(c: str | Column, allowed: Iterable[str], other: str = OTHER_BUCKET) -> Column:
     """The label itself when it is exactly an allow-list entry, else ``other`` (NULL included)."""
     c = _col(c)
     return F.when(c.isin(list(allowed)), c).otherwise(F.lit(other))
 
 
-def parse_json_map(c: str | Column, value_type=LongType()) -> Column:
-    """Parse JSON object text into a map; text that is not an object gives NULL."""
-    return F.from_json(_col(c), MapType(StringType(), value_type))
+def parse_json_map(c: str | Column) -> Column:
+    """Parse JSON object text into a map of texts; text that is not an object gives NULL.
+
+    Values stay text, so one that isn't a number doesn't cost the others.
+    """
+    return F.from_json(_col(c), MapType(StringType(), StringType()))
 
 
 def map_lookup_default(m: str | Column, key: str, default) -> Column:
-    """The value stored under ``key``, ``default`` when the key is absent or the map is NULL.
+    """The whole number stored under ``key``, ``default`` when the key is absent or the map is NULL.
 
     A key stored with a NULL value gives NULL, not the default; ``coalesce`` would get this
     wrong, so presence is tested first.
     """
     m = _col(m)
-    return F.when(F.map_contains_key(m, F.lit(key)), F.try_element_at(m, F.lit(key))).otherwise(F.lit(default))
+    value = F.try_element_at(m, F.lit(key)).try_cast("long")
+    return F.when(F.map_contains_key(m, F.lit(key)), value).otherwise(F.lit(default))
 
 
 def fold_label_text(label: str | None) -> str | None:

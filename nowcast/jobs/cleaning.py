@@ -315,3 +315,25 @@ SELECT date, strftime(date, '%Y%m%d') AS day_key,
        '2024-09-21 06:00:00' AS created_at
 FROM (SELECT DISTINCT date FROM traffic_daily)
 """
+
+
+def current_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measurement of the append-only daily export once, in its newest version.
+
+    Copies are merged before the versions are compared, and both steps combine rows before they
+    shuffle, so a measurement exported thousands of times is never gathered.
+    """
+    daily = read_table(spark, data_dir, "traffic_daily")
+    keys = ["date", "property_id", "device"]
+    versions = daily.groupBy(*keys, "loaded_at").agg(F.first(F.struct(*daily.columns)).alias("row"))
+    newest = versions.groupBy(*keys).agg(F.max_by("row", "loaded_at").alias("row"), F.count("*").alias("versions"))
+    return newest.select("row.*", "versions")
+
+
+CURRENT_DAILY_TRAFFIC_SQL = """
+WITH v AS (SELECT DISTINCT ON (date, property_id, device, loaded_at) * FROM traffic_daily)
+SELECT date, origin, property_id, device, users, sessions, pageviews, loaded_at,
+       count(*) OVER (PARTITION BY date, property_id, device) AS versions
+FROM v
+QUALIFY row_number() OVER (PARTITION BY date, property_id, device ORDER BY loaded_at DESC) = 1
+"""

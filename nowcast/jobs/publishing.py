@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nowcast.functions.metrics import METRICS, nan_to_null
+from nowcast.functions.text import strip_quotes
 from nowcast.jobs import settings
 from nowcast.plans import features as plan
 from nowcast.plans import publish
 from nowcast.plans.scoring import add_baseline, first_n_mean, load_linear_model, score
 from nowcast.sources import sinks
-from nowcast.sources.tables import DAY_RESULT_SCHEMA, read_table
-
-DAY_TABLE = "Forecast_Day"
-MONTH_TABLE = "Forecast_Month"
-VALUE_COLUMN = DAY_RESULT_SCHEMA.fieldNames()[1]
+from nowcast.sources.tables import published_table, read_table, result_schema
 
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +21,19 @@ def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     A write goes ahead only to a table whose ``table_ok`` is true;
     :func:`nowcast.sources.sinks.check_columns` raises otherwise.
     """
-    return sinks.column_report(read_table(spark, data_dir, "column_catalog"), DAY_RESULT_SCHEMA.fieldNames())
-
-
-def _schema_contract_sql() -> str:
-    candidate = ", ".join(f"({i}, '{name}')" for i, name in enumerate(DAY_RESULT_SCHEMA.fieldNames(), start=1))
-    n = len(DAY_RESULT_SCHEMA.fieldNames())
-    return f"""
-WITH cand AS (SELECT * FROM (VALUES {candidate}) t(position, actual)),
-n AS (SELECT table_name, greatest(max(ordinal_position), {n}) AS n FROM column_catalog GROUP BY 1),
+    catalog = read_table(spark, data_dir, "column_catalog")
+    _, value_column = published_table(catalog, "day")
+    return sinks.column_report(catalog, result_schema("day", value_column).fieldNames())
+
+
+SCHEMA_CONTRACT_SQL = """
+WITH day_result AS (
+  SELECT table_name FROM column_catalog GROUP BY 1
+  HAVING count(*) = 3 AND bool_or(ordinal_position = 1 AND column_name = 'ukey' AND data_type = 'varchar')
+     AND bool_or(ordinal_position = 3 AND column_name = 'created_at')),
+cand AS (
+  SELECT ordinal_position AS position, column_name AS actual FROM column_catalog JOIN day_result USING (table_name)),
+n AS (SELECT table_name, greatest(max(ordinal_position), 3) AS n FROM column_catalog GROUP BY 1),
 p AS (SELECT table_name, CAST(unnest(range(1, n + 1)) AS INTEGER) AS position FROM n)
 SELECT p.table_name, p.position, c.column_name AS expected, cand.actual,
        COALESCE(c.column_name = cand.actual, false) AS matches,
@@ -42,9 +44,6 @@ LEFT JOIN cand ON cand.position = p.position
 """
 
 
-SCHEMA_CONTRACT_SQL = _schema_contract_sql()
-
-
 def predict_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfilled monthly results over the whole history of the published network.
 
@@ -105,7 +104,7 @@ FROM scored WHERE rank_in_month <= 7 GROUP BY 1
 """
 
 
-def live_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def live_results(spark: SparkSession, data_dir: str, value_column: str) -> tuple[DataFrame, DataFrame]:
     """Month and day result rows of the live run as of the configured day."""
     model = load_linear_model(read_table(spark, data_dir, "model_terms"), settings.LIVE_MODEL)
     return publish.run(
@@ -117,7 +116,7 @@ def live_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
         run_ts=settings.RUN_TS,
         source_name=settings.SOURCE_ORIGIN_NAME,
         allowed=settings.LIVE_ALLOW_LIST,
-        value_column=VALUE_COLUMN,
+        value_column=value_column,
         offset_days=settings.RUN_OFFSET_DAYS,
         history_start=settings.HISTORY_START,
         first_days=settings.FIRST_DAYS,
@@ -125,16 +124,28 @@ def live_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def publish_to(spark: SparkSession, data_dir: str, month_path: str, day_path: str) -> None:
-    """Run the live job and upsert its results into the keyed tables at the given paths."""
-    month_rows, day_rows = live_results(spark, data_dir)
-    publish.publish(
-        spark,
-        month_rows,
-        day_rows,
-        read_table(spark, data_dir, "column_catalog"),
-        MONTH_TABLE,
-        DAY_TABLE,
-        month_path,
-        day_path,
-    )
+    """Run the live job and upsert its results into the keyed tables at the given paths.
 
+    The catalog names the target tables and their value column.
+    """
+    catalog = read_table(spark, data_dir, "column_catalog")
+    (month_table, value_column), (day_table, _) = published_table(catalog, "month"), published_table(catalog, "day")
+    month_rows, day_rows = live_results(spark, data_dir, value_column)
+    publish.publish(spark, month_rows, day_rows, catalog, month_table, day_table, month_path, day_path)
+
+
+def publish_month(spark: SparkSession, data_dir: str, catalog: DataFrame, table: str, path: str, value_column: str) -> DataFrame:
+    """Upsert the live run's month figure into the month table at ``path``; returns the table."""
+    month_rows, _ = live_results(spark, data_dir, value_column)
+    sinks.check_columns(month_rows, catalog, table)
+    sinks.upsert(spark, month_rows, path, "ukey", publish.month_period())
+    return sinks.read_keyed(spark, path, result_schema("month", value_column))
+
+
+def append_load(load: DataFrame, catalog: DataFrame, table: str, path: str) -> None:
+    """Append new traffic rows to their archive, if their columns are those catalogued for it.
+
+    Apostrophes are deleted from labels and devices, and NaN metrics become NULL.
+    """
+    cleaned = load.withColumns({c: strip_quotes(c) for c in ("origin", "device")} | {m: nan_to_null(m) for m in METRICS})
+    sinks.append(cleaned, path, catalog, table)

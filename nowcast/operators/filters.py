@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nowcast.functions.metrics import METRICS, require_whole, truncate_metric
-from nowcast.functions.text import OTHER_BUCKET, bucket_label, equals_ignoring_case, strip_quotes
+from nowcast.functions.text import OTHER_BUCKET, bucket_label, equals_ignoring_case, starts_in_any_case, strip_quotes
 
 
 def keep_labels(df: DataFrame, allowed: Iterable[str], column: str = "origin") -> DataFrame:
@@ -30,7 +30,7 @@ def keep_known_labels(df: DataFrame, column: str = "origin") -> DataFrame:
 
 def keep_label_ignoring_case(df: DataFrame, name: str, column: str = "origin") -> DataFrame:
     """Keep rows whose label equals ``name`` ignoring letter case and trailing blanks."""
-    return df.where(equals_ignoring_case(column, name))
+    return df.where(starts_in_any_case(column, name) & equals_ignoring_case(column, name))
 
 
 def normalize_labels(
@@ -78,8 +78,14 @@ def with_truncated_metrics(df: DataFrame, metrics: Sequence[str] = METRICS) -> D
 
 
 def cast_metrics_strict(df: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Metrics as 64-bit whole numbers truncated toward zero; any NULL or NaN fails the query."""
-    return df.withColumns({m: require_whole(m, m) for m in metrics})
+    """Metrics as 64-bit whole numbers truncated toward zero; any NULL or NaN fails the query.
+
+    The test is a filter, so it also covers metrics that the rest of the query doesn't read.
+    """
+    complete = F.lit(True)
+    for m in metrics:
+        complete &= require_whole(m, m).isNotNull()
+    return df.where(complete).withColumns({m: require_whole(m, m) for m in metrics})
 
 
 def clean_sink_values(df: DataFrame, text_columns: Sequence[str], number_columns: Sequence[str]) -> DataFrame:

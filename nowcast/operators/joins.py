@@ -79,9 +79,13 @@ def assert_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join two tables that must match one to one on ``keys``; raises instead of joining when
-    either side repeats a key."""
+    either side repeats a key. A NULL key value matches a NULL."""
     assert_one_to_one(left, right, keys)
-    return left.join(right, list(keys), how)
+    other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = F.lit(True)
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_right_{key}"))
+    return left.join(other, same, how).drop(*[f"_right_{key}" for key in keys])
 
 
 def same_day_last_month(df: DataFrame, keys: Sequence[str], value: str = "users_partial") -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
-from nowcast.session import reliable_checkpoint
 
 LABEL = "y_diff"
 TARGET = "scaled_y_diff"
@@ -84,7 +83,14 @@ def _null_handling(features: Sequence[str], derived: Sequence[tuple[str, str]] =
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + f" FROM {source}")
 
 
-def build_pipeline(features: Sequence[str], settings: ModelSettings = ModelSettings()) -> Pipeline:
+def _usable_scale(scale: str, typical: float) -> str:
+    """SQL for the scale of a row: its own, or a typical one where it is NULL or zero."""
+    return f"COALESCE(NULLIF(CAST(`{scale}` AS DOUBLE), 0D), {float(typical)!r}D)"
+
+
+def build_pipeline(
+    features: Sequence[str], settings: ModelSettings = ModelSettings(), typical_scale: float = 1.0
+) -> Pipeline:
     """Unfitted pipeline: NULL handling, assembly in the given feature order, regressor."""
     if settings.only is not None:
         features = [f for f in features if f in settings.only]
@@ -104,25 +110,27 @@ def build_pipeline(features: Sequence[str], settings: ModelSettings = ModelSetti
     if settings.scale:
         stages.append(
             SQLTransformer(
-                statement=f"SELECT *, scaled_prediction * CAST(`{settings.scale}` AS DOUBLE) AS prediction FROM __THIS__"
+                statement=f"SELECT *, scaled_prediction * {_usable_scale(settings.scale, typical_scale)} AS prediction FROM __THIS__"
             )
         )
     return Pipeline(stages=stages)
 
 
-def trainable(training: DataFrame, scale: str | None = None) -> DataFrame:
-    """Rows with a known label (and a non-zero scale when the label is scaled)."""
+def trainable(training: DataFrame, scale: str | None = None, typical_scale: float = 1.0) -> DataFrame:
+    """Rows with a known label, which is divided by the row's scale if one is named."""
     rows = training.where(F.col(LABEL).isNotNull())
     if scale:
-        rows = rows.where(F.col(scale).isNotNull() & (F.col(scale) != 0)).withColumn(
-            TARGET, F.col(LABEL) / F.col(scale).cast("double")
-        )
+        rows = rows.withColumn(TARGET, F.col(LABEL) / F.expr(_usable_scale(scale, typical_scale)))
     return rows
 
 
 def fit(training: DataFrame, features: Sequence[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit on the rows with a known label."""
-    return build_pipeline(features, settings).fit(trainable(training, settings.scale))
+    """Fit on the rows with a known label; one without a usable scale takes the mean of the others."""
+    typical = 1.0
+    if settings.scale:
+        known = F.col(settings.scale).cast("double")
+        typical = training.where(known != 0).agg(F.avg(known)).first()[0] or 1.0
+    return build_pipeline(features, settings, typical).fit(trainable(training, settings.scale, typical))
 
 
 def model_features(features: Sequence[str], settings: ModelSettings) -> list[tuple[str, str | None]]:
@@ -174,11 +182,11 @@ def walk_forward(
 ) -> DataFrame:
     """For each test month, fit on strictly earlier months and predict that month's rows.
 
-    The training table is checkpointed once so every fit reads materialised rows instead of
+    Pass a checkpointed training table, so every fit reads materialised rows instead of
     recomputing the feature plan. Fits are independent Spark jobs submitted from a small pool
     of driver threads, so the cluster runs several at once.
     """
-    base = reliable_checkpoint(training)
+    base = training
 
     def one(month: int) -> DataFrame:
         model = fit(base.where(F.col("year_month") < F.lit(month)), features, settings)

@@ -34,6 +34,7 @@ from nowcast.operators.filters import (
 from nowcast.operators.joins import attach_baseline
 from nowcast.plans.features import feature_table
 from nowcast.plans.scoring import add_baseline, predict_outputs, score
+from nowcast.session import reliable_checkpoint
 from nowcast.sources import sinks
 
 
@@ -88,7 +89,8 @@ def score_run(
     )
     scored = score(feats, model)
     base = baselines(inputs.monthly, keys, allowed, as_of.replace(day=1) if closed_months_only else None)
-    scored = add_baseline(attach_baseline(scored, base, keys), output="value")
+    # Both tables derive from these rows: scored once, and before anything is written.
+    scored = reliable_checkpoint(add_baseline(attach_baseline(scored, base, keys), output="value"))
     return predict_outputs(scored, keys, value="value", n=first_days)
 
 

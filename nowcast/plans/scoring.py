@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from nowcast.operators.windows import first_n_per_month
 
-MAX_MODEL_TERMS = 10_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -44,20 +42,16 @@ class LinearModel:
 def load_linear_model(model_terms: DataFrame, name: str) -> LinearModel:
     """Read one model's terms (position 0 is the intercept, NULL feature) ordered by position.
 
-    A model's parameters are small by construction; the read is bounded by
-    ``MAX_MODEL_TERMS`` and fails beyond it rather than pulling an unbounded table.
+    A model names at most the columns of one feature table, so its terms fit on the driver.
     """
     rows = (
         model_terms.where(F.col("model_name") == F.lit(name))
         .select("position", "feature", "weight")
         .orderBy("position")
-        .limit(MAX_MODEL_TERMS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"model {name!r} has no terms")
-    if len(rows) > MAX_MODEL_TERMS:
-        raise ValueError(f"model {name!r} has more than {MAX_MODEL_TERMS} terms")
     intercept = sum(r["weight"] for r in rows if r["feature"] is None)
     terms = tuple((r["feature"], r["weight"]) for r in rows if r["feature"] is not None)
     return LinearModel(name=name, intercept=intercept, terms=terms)
@@ -70,6 +64,9 @@ def score(features: DataFrame, model, output: str = "prediction") -> DataFrame:
     ``prediction`` column (see :mod:`nowcast.plans.modeling`).
     """
     if isinstance(model, LinearModel):
+        unknown = [name for name in model.features if name not in features.columns]
+        if unknown:
+            raise ValueError(f"model {model.name!r} needs columns that the features lack: {', '.join(unknown)}")
         return features.withColumn(output, model.prediction())
     scored = model.transform(features)
     if output != "prediction":

@@ -63,14 +63,15 @@ def read_query(
 
 def merge_statement(table: str, staging: str, key: str, columns: Sequence[str]) -> str:
     """``MERGE`` of a staging table into a target on one key: update every other column on a
-    match, insert otherwise."""
-    sets = ", ".join(f"{c} = s.{c}" for c in columns if c != key)
-    names = ", ".join(columns)
-    values = ", ".join(f"s.{c}" for c in columns)
+    match, insert otherwise. Column names are quoted; the closing semicolon is part of it."""
+    quoted = {c: '"' + c.replace('"', '""') + '"' for c in [key, *columns]}
+    sets = ", ".join(f"{quoted[c]} = s.{quoted[c]}" for c in columns if c != key)
+    names = ", ".join(quoted[c] for c in columns)
+    values = ", ".join(f"s.{quoted[c]}" for c in columns)
     return (
-        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+        f"MERGE INTO {table} t USING {staging} s ON t.{quoted[key]} = s.{quoted[key]} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
-        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
+        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values});"
     )
 
 

@@ -59,7 +59,7 @@ def check_columns(df: DataFrame, catalog: DataFrame, table: str) -> None:
     :class:`ColumnMismatch` listing every differing position; a missing table also raises.
     """
     wanted = catalog.where(F.lower("table_name") == F.lit(table.lower()))
-    rows = column_report(wanted, df.columns).where(~F.col("matches")).orderBy("table_name", "position").limit(1000).collect()
+    rows = column_report(wanted, df.columns).where(~F.col("matches")).orderBy("table_name", "position").collect()
     tables = wanted.select("table_name").distinct().limit(2).collect()
     if not tables:
         raise ColumnMismatch(f"table {table!r} is not in the catalog")
@@ -68,8 +68,9 @@ def check_columns(df: DataFrame, catalog: DataFrame, table: str) -> None:
         raise ColumnMismatch(f"columns of {table!r} differ: {detail}")
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table."""
+def append(df: DataFrame, path: str, catalog: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a Parquet table whose catalogued columns they match; else raise and write nothing."""
+    check_columns(df, catalog, table)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -141,6 +142,9 @@ def upsert(
     key never matches. Duplicate source keys resolve to the last row by ``order_by`` (an error
     without it). The source rows are appended under the next version, to their periods'
     partitions only.
+
+    One writer at a time: two that run together could take the same version. Writers that must
+    overlap pass ``version`` themselves.
     """
     rows = latest_per_key(source, key, order_by)
     version = next_version(spark, path) if version is None else version

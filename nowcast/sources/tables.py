@@ -36,22 +36,6 @@ TRAFFIC_SCHEMA = StructType(
     ]
 )
 
-DAY_RESULT_SCHEMA = StructType(
-    [
-        StructField("ukey", StringType()),
-        StructField("forecast", DoubleType()),
-        StructField("created_at", StringType()),
-    ]
-)
-
-MONTH_RESULT_SCHEMA = StructType(
-    [
-        StructField("ukey", IntegerType()),
-        StructField("forecast", LongType()),
-        StructField("created_at", StringType()),
-    ]
-)
-
 COLUMN_CATALOG_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -86,8 +70,6 @@ SCHEMAS = {
     "traffic_daily": TRAFFIC_SCHEMA,
     "traffic_mtd": TRAFFIC_SCHEMA,
     "traffic_monthly": TRAFFIC_SCHEMA,
-    "forecast_day": DAY_RESULT_SCHEMA,
-    "forecast_month": MONTH_RESULT_SCHEMA,
     "column_catalog": COLUMN_CATALOG_SCHEMA,
     "model_terms": MODEL_TERMS_SCHEMA,
     "events": EVENTS_SCHEMA,
@@ -106,8 +88,31 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one named table of a data folder, with its declared schema if it has one."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def result_schema(kind: str, value_column: str) -> StructType:
+    """Columns of a published result table: ``kind`` is day or month."""
+    key, value = {"day": (StringType(), DoubleType()), "month": (IntegerType(), LongType())}[kind]
+    return StructType([StructField("ukey", key), StructField(value_column, value), StructField("created_at", StringType())])
+
+
+def published_table(catalog: DataFrame, kind: str) -> tuple[str, str]:
+    """Name and value column of the catalogued table that holds the published ``kind`` results.
+
+    It is the one whose three columns are a key of that kind, a value and the audit stamp; the
+    catalog lists a few tables, so their columns fit on the driver.
+    """
+    key_type = {"day": "varchar", "month": "int"}[kind]
+    columns: dict[str, list] = {}
+    for row in catalog.orderBy("table_name", "ordinal_position").collect():
+        columns.setdefault(row["table_name"], []).append(row)
+    for name, (first, *rest) in columns.items():
+        if (first["column_name"], first["data_type"]) == ("ukey", key_type) and len(rest) == 2 and rest[1]["column_name"] == "created_at":
+            return name, rest[0]["column_name"]
+    raise LookupError(f"the catalog lists no table of {kind} results")
 
 
 def read_traffic(spark: SparkSession, path: str) -> DataFrame:

@@ -11,9 +11,8 @@ a restart neither loses nor double-counts rows, and nothing is ever rewritten or
   own date however late they arrive (no watermark, one state row per date).
 * :func:`running_month_totals` keeps per-label daily sums in state; the running sums are
   computed when the table is read, so a late row moves every later date of its month.
-* :func:`monthly_cutoff_rollup` sums each label-month's on-time users in state that is closed
-  (evicted by the watermark) once the month's cutoff has passed, and counts late rows in a
-  second, unbounded aggregation.
+* :func:`monthly_cutoff_rollup` appends each batch's own on-time sums and late-row counts, which
+  are added up when the table is read, whatever order the rows arrived in.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from nowcast.functions.calendar import month_key, start_of_next_month
 from nowcast.functions.metrics import sum_or_zero, truncate_metric
@@ -43,13 +42,13 @@ DAILY_SUMS_SCHEMA = _schema(
     ("origin", StringType()), ("year_month", IntegerType()), ("date", DateType()), ("users", LongType()),
     ("sessions", LongType()),
 )
-ON_TIME_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("users_on_time", LongType()))
-LATE_SCHEMA = _schema(("origin", StringType()), ("year_month", IntegerType()), ("late_rows", LongType()))
+CUTOFF_SCHEMA = _schema(
+    ("origin", StringType()), ("year_month", IntegerType()), ("users_on_time", LongType()), ("late_rows", LongType()),
+    ("newest_load", TimestampType()),
+)
 
 
 BATCH = "batch_id"
-# Watermark delay of the on-time aggregation: positive, and shorter than any month.
-CUTOFF_DELAY = "1 day"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
@@ -147,23 +146,13 @@ def running_month_totals(rows: DataFrame, result_path: str, checkpoint: str) ->
     return _start(agg, checkpoint, sink, "running_month_totals")
 
 
-def monthly_cutoff_rollup(
-    rows: DataFrame, on_time_path: str, late_path: str, checkpoint: str, close_delay: str = CUTOFF_DELAY
-) -> tuple[StreamingQuery, StreamingQuery]:
+def monthly_cutoff_rollup(rows: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
     """Per label and month: users of rows loaded before the month's cutoff (00:00 of the 1st of
     the next month) and the number of rows loaded at or after it.
 
-    The on-time aggregation carries the cutoff as its event time, with a watermark one day
-    behind the newest cutoff seen. Rows arrive in load order and every on-time row of a month
-    is loaded before any row dated in a later month, so once a later month's on-time rows
-    arrive the watermark passes the month's cutoff, the month is closed and its state dropped;
-    the open month stays a day ahead of the watermark (Spark treats an event time equal to the
-    watermark as late). Late rows are counted separately without a watermark, since they may
-    arrive weeks later.
-
-    ``close_delay`` is how far past a later month's cutoff a month stays open. Arrivals out of
-    load order by less than that are still counted; a longer delay (say "40 days", about one
-    month of disorder) keeps more months' state open in exchange.
+    Each micro-batch appends its own sums; :func:`monthly_cutoff_result` takes every batch once
+    and adds them up. No state is kept and none is closed, so a row counts in full however late
+    or out of order it arrives.
     """
     labelled = rows.where(F.col("origin").isNotNull()).select(
         "origin",
@@ -172,38 +161,31 @@ def monthly_cutoff_rollup(
         F.col("loaded_at").cast("timestamp").alias("loaded"),
         truncate_metric("users").alias("users"),
     )
-    on_time = (
-        labelled.where(F.col("loaded") < F.col("cutoff"))
-        .withWatermark("cutoff", close_delay)
-        .groupBy("origin", PARTITION, "cutoff")
-        .agg(sum_or_zero("users").alias("users_on_time"))
-    )
-    late = labelled.where(F.col("loaded") >= F.col("cutoff")).groupBy("origin", PARTITION).agg(
-        F.count(F.lit(1)).alias("late_rows")
-    )
-    spark = rows.sparkSession
-    ensure_table(spark, on_time_path, ON_TIME_SCHEMA)
-    ensure_table(spark, late_path, LATE_SCHEMA)
+    ensure_table(rows.sparkSession, result_path, CUTOFF_SCHEMA)
 
-    def on_time_sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, on_time_path, ON_TIME_SCHEMA, batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        on_time = F.col("loaded") < F.col("cutoff")
+        sums = batch.groupBy("origin", PARTITION).agg(
+            sum_or_zero(F.when(on_time, F.col("users"))).alias("users_on_time"),
+            F.count_if(~on_time).alias("late_rows"),
+            F.max("loaded").alias("newest_load"),
+        )
+        append_batch(sums, result_path, CUTOFF_SCHEMA, batch_id)
 
-    def late_sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, late_path, LATE_SCHEMA, batch_id)
+    return _start(labelled, checkpoint, sink, "monthly_cutoff")
 
-    return (
-        _start(on_time, f"{checkpoint}/on_time", on_time_sink, "monthly_on_time"),
-        _start(late, f"{checkpoint}/late", late_sink, "monthly_late"),
-    )
 
+def monthly_cutoff_result(spark: SparkSession, path: str) -> DataFrame:
+    """Sums of :func:`monthly_cutoff_rollup` per label and month, each micro-batch taken once.
 
-def monthly_cutoff_result(spark: SparkSession, on_time_path: str, late_path: str) -> DataFrame:
-    """The combined per label-month result of :func:`monthly_cutoff_rollup`'s two tables."""
-    on_time = read_table(spark, on_time_path, ON_TIME_SCHEMA, ["origin", PARTITION])
-    late = read_table(spark, late_path, LATE_SCHEMA, ["origin", PARTITION])
-    return on_time.join(late, ["origin", PARTITION], "full").select(
-        "origin",
-        PARTITION,
-        F.coalesce("users_on_time", F.lit(0).cast("long")).alias("users_on_time"),
-        F.coalesce("late_rows", F.lit(0).cast("long")).alias("late_rows"),
+    ``closed`` is true once any load has passed the month's cutoff; on-time rows that reach the
+    stream after that still count.
+    """
+    stored = StructType([*CUTOFF_SCHEMA.fields, StructField(BATCH, LongType())])
+    batches = spark.read.schema(stored).parquet(path).dropDuplicates(["origin", PARTITION, BATCH])
+    newest = batches.agg(F.max("newest_load")).first()[0]
+    cutoff = F.add_months(F.to_date(F.col(PARTITION).cast("string"), "yyyyMM"), 1).cast("timestamp")
+    totals = batches.groupBy("origin", PARTITION).agg(
+        F.sum("users_on_time").alias("users_on_time"), F.sum("late_rows").alias("late_rows")
     )
+    return totals.withColumn("closed", F.lit(newest).cast("timestamp") >= cutoff)

@@ -14,7 +14,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_root
+from table_checks import data_root
 from nowcast.plans import features
 from nowcast.sources.tables import TRAFFIC_SCHEMA, read_traffic
 

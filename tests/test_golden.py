@@ -338,7 +338,7 @@ def test_one_model_across_labels_beats_no_change(spark, sf_dir):
 
 
 def test_environment_has_test_data():
-    from conftest import data_root
+    from table_checks import data_root
 
     assert os.path.isdir(os.path.join(data_root(), "sf0.01"))
 

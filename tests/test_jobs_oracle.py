@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_result
+from table_checks import assert_same_rows, duckdb_result
 from nowcast.jobs import audits, cleaning, features, publishing, rollups, series
 
 CASES = [
@@ -79,7 +79,7 @@ def test_job_matches_its_sql_on_odd_rows(spark, job, sql):
     """The small copy with NULL metrics and labels, repeated rows and repeated keys."""
     import os
 
-    from conftest import data_root
+    from table_checks import data_root
 
     odd = os.path.join(data_root(), "odd")
     assert_same_rows(job(spark, odd).toPandas(), duckdb_result(odd, sql))
@@ -88,7 +88,7 @@ def test_job_matches_its_sql_on_odd_rows(spark, job, sql):
 def test_strict_cast_fails_on_missing_metric(spark):
     import os
 
-    from conftest import data_root
+    from table_checks import data_root
 
     with pytest.raises(Exception, match="missing value"):
         cleaning.cast_metrics(spark, os.path.join(data_root(), "odd")).collect()
