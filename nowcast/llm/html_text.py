@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Lines in a window, which is centred on the line it judges.
 WINDOW = 5
 #: Without an article element, a run of lines needs this share of the longest run's text.
-LEAST_SHARE = 0.2
+LEAST_SHARE = 0.1
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
