@@ -11,6 +11,7 @@ refers to the other; an empty table gives an empty archive; other columns are ig
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -84,11 +85,12 @@ def records(pages: DataFrame, revisits: DataFrame, written_at: datetime) -> Data
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_BYTES) -> None:
-    """Write pages (page_id, url, payload) as WARC files, each repeated payload once."""
+    """Write pages (page_id, url, payload) as compressed WARC files, each repeated payload once."""
     pages = pages.withColumn("payload", F.coalesce("payload", F.lit("")))
-    total = pages.agg(F.sum(F.octet_length("payload").cast("long") + 500)).first()[0] or 0
+    mean = pages.agg(F.avg(F.octet_length("payload") + 500)).first()[0] or 1
     found = records(pages, find_revisits(pages, min_bytes), datetime.now(timezone.utc))
-    found.repartition(1 + total // FILE_BYTES).write.option("lineSep", END).text(path)
+    writer = found.write.option("lineSep", END).option("maxRecordsPerFile", max(1, int(FILE_BYTES / mean)))
+    writer.text(path, compression="gzip")
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
@@ -115,7 +117,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                frame = pd.DataFrame(_parse(content), columns=columns)
+                frame = pd.DataFrame(_parse(gzip.decompress(content)), columns=columns)
                 yield frame.astype({"payload_bytes": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
