@@ -101,7 +101,7 @@ def score_fitted_model(spark: SparkSession, data_dir: str, model_path: str | Non
     path = model_path or scratch_path(spark, "delta-model")
     training = _training(spark, data_dir)
     names = modeling.feature_columns(training)
-    chosen = modeling.DEFAULT_GRID[2]  # boosted trees: daily errors stay below those of predicting no change
+    chosen = modeling.DEFAULT_GRID[2]  # boosted trees on the pace of the month
     fitted = modeling.fit(training.where(F.col("year_month") < F.lit(settings.HOLDOUT_START)), names, chosen)
     modeling.save(fitted, names, path, chosen)
     model, _ = modeling.load(spark, path)
