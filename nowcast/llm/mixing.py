@@ -17,7 +17,7 @@ import math
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nowcast.session import reliable_checkpoint
@@ -53,13 +53,18 @@ def _signs(labelled: DataFrame) -> list[list[str]]:
     counts = labelled.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
         *[F.count_if(F.col("domain") == k).alias(f"in{k}") for k in range(len(TARGETS))]
     )
-    signs = []
+    surpluses = []
     for k in range(len(TARGETS)):
         rest = sum(n for domain, n in sizes.items() if domain != k)
         others = sum((F.col(f"in{j}") for j in range(len(TARGETS)) if j != k), F.lit(0))
         surplus = F.col(f"in{k}") / max(sizes.get(k, 0), 1) - 3 * others / max(rest, 1)
-        best = counts.select("word", surplus.alias("surplus")).where("surplus > 0.02").orderBy(F.desc("surplus"), "word").limit(SIGNS)
-        signs.append([row.word for row in best.collect()])
+        surpluses.append(F.struct(F.lit(k).alias("domain"), surplus.alias("surplus")))
+    ranked = counts.select("word", F.inline(F.array(*surpluses))).where("surplus > 0.02").withColumn(
+        "place", F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("surplus"), "word"))
+    )
+    signs: list[list[str]] = [[] for _ in TARGETS]
+    for row in ranked.where(F.col("place") <= SIGNS).orderBy("domain", "place").collect():
+        signs[row.domain].append(row.word)
     return signs
 
 
@@ -147,9 +152,9 @@ def fit_rates(scored: DataFrame, most: float = math.inf, total: float | None = N
 
     A rate says how often a document is used. ``total`` is the size of the mix in tokens, by
     default that of the input, or, if no document may repeat, what its scarcest domain allows.
-    Gradients are scaled by the domains' token covariance, so few steps are needed.
+    Gradients are scaled by the domains' token covariance, so few steps are needed. Each step
+    reads ``scored`` again, so it should be a checkpoint or a written table.
     """
-    scored = reliable_checkpoint(scored.select("tokens", "posteriors"))
     domains = range(len(TARGETS))
     p = [F.col("posteriors")[k] for k in domains]
     row = scored.agg(*[F.sum(F.col("tokens") * p[i]) for i in domains], *[F.sum(F.col("tokens") * p[i] * p[j]) for i in domains for j in domains]).first()
@@ -181,7 +186,8 @@ def choose(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Counting here also keeps the optimiser from repeating the scores inside the filter.
     scored = classifier.score(packed).observe("scored_documents", F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("row.doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    return scored.where(drawn < fit_rates(scored, most=1.0)).select("row.*")
+    rate = fit_rates(reliable_checkpoint(scored.select("tokens", "posteriors")), most=1.0)
+    return scored.where(drawn < rate).select("row.*")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
