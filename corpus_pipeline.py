@@ -14,11 +14,6 @@ from nowcast.llm import mixing, packing, quality, secrets, simhash
 from nowcast.session import scratch_path
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no rule of the base and current policies rejects."""
     return quality.keep(docs, ["base", "v1"])
@@ -26,8 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _keep(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    return simhash.keep_one(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

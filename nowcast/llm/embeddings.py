@@ -6,7 +6,7 @@ other cells a vector within that distance may fall; the vector visits those, and
 is joined on its own, in blocks of bounded size.
 
 Defined results: vectors that are null, zero, or hold null or non-finite components, and those
-without a label, link with nothing; equal vectors link with each other; repeated ids share
+without a label or an id, link with nothing; equal vectors link with each other; repeated ids share
 one result; an empty table gives an empty result; other columns are ignored.
 """
 
@@ -100,7 +100,7 @@ def near_duplicates(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``."""
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
-    usable = F.col("label").isNotNull() & F.forall("vector", lambda x: x.isNotNull()) & (largest > 0) & (largest < float("inf"))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", lambda x: x.isNotNull()) & (largest > 0) & (largest < float("inf"))
     classes = reliable_checkpoint(
         rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
@@ -143,8 +143,9 @@ def near_duplicates(
     )
     return (
         rows.join(found, ["label", "vector"], "left")
+        .select("vec_id", *[F.when(F.col("vec_id").isNotNull(), F.col(name)).alias(name) for name in ("n_links", "component_id")])
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
 

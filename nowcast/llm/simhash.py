@@ -128,6 +128,19 @@ def near_duplicates(
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near copies: that with the smallest id; a null id comes last.
+
+    Rows are told apart by id and text together, so ids that are null or shared by different
+    texts never cost a group its only document.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.sha2(F.col(text_col), 256).alias("digest"))
+    rows = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    first = near_duplicates(rows, "key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    # Both steps need the rows parted by the same key, so the texts are shuffled once.
+    return rows.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
 def hex_digits(value: Column) -> Column:
     """A 64-bit number as 16 lower-case hexadecimal digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))

@@ -6,7 +6,7 @@ archives go to any storage the session can write, and lost tasks write their fil
 
 Defined results: a null payload counts as an empty one; payloads under ``MIN_BYTES`` are always
 kept; repeated rows give one record each, and of rows with the same id and payload none
-refers to the other; an empty table gives an empty archive; other columns are ignored.
+refers to the other; a page without an id keeps its payload; an empty table gives an empty archive; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def _parse(content: bytes) -> Iterator[tuple]:
         payload = memoryview(content)[content.index(b"\r\n\r\n", start) + 4 : end]
         own = fields["WARC-Type"] == "response"
         yield (
-            int(fields["X-Page-ID"]), fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Refers-To"),
+            int(fields["X-Page-ID"]) if "X-Page-ID" in fields else None, fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Refers-To"),
             len(payload) if own else None, hashlib.sha1(payload).hexdigest() if own else None,
         )
         at = end + 4
@@ -118,7 +118,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 frame = pd.DataFrame(_parse(gzip.decompress(content)), columns=columns)
-                yield frame.astype({"payload_bytes": "Int64"})
+                yield frame.astype({"page_id": "Int64", "payload_bytes": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInPandas(

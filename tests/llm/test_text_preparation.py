@@ -227,3 +227,24 @@ def test_mixing_meets_its_targets(spark, sf_dir):
     known = rates.merge(labels, on="doc_id")
     guessed = known[[f"p_{name}" for name in mixing.TARGETS]].to_numpy().argmax(axis=1)
     assert (guessed == known.domain).mean() > 0.9
+
+
+def test_rows_without_an_id_are_handled(spark, tmp_path):
+    long_text, other = " ".join(draw.choices(WORDS, k=60)), " ".join(draw.choices(WORDS, k=60))
+    rows = spark.createDataFrame(
+        [(None, long_text), (None, other), (7, other), (7, other), (7, "an id that two texts share"), (None, None)], "doc_id long, text string"
+    )
+    kept = {tuple(row) for row in simhash.keep_one(rows).collect()}
+    assert kept == {(None, long_text), (7, other), (7, "an id that two texts share"), (None, None)}
+    assert simhash.keep_one(rows).count() == 4
+    assert packing.pack_documents(rows, packing.default_tokenizer()).where("doc_id is null").count() == 3
+
+    pages = spark.createDataFrame([(None, None, "a" * 2000), (1, None, "a" * 2000), (2, None, "a" * 2000)], "page_id long, url string, payload string")
+    warc.write_archives(pages, str(tmp_path / "no-ids"))
+    found = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "no-ids")))
+    assert {(row.page_id, row.record_type, row.refers_to) for row in found.collect()} == {
+        (None, "response", None), (1, "revisit", 2), (2, "response", None),
+    }
+
+    vectors = spark.createDataFrame([(None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.01], 1)], "vec_id long, embedding array<float>, label int")
+    assert {tuple(row) for row in embeddings.near_duplicates(vectors).collect()} == {(None, 0, None, True), (3, 1, 3, True), (4, 1, 3, False)}
