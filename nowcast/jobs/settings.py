@@ -40,3 +40,8 @@ FIRST_DAYS = 7
 # Model evaluation: months held out (inclusive) for the delta model.
 HOLDOUT_START = 202401
 HOLDOUT_END = 202408
+
+# The first past run date that a backfill repeats; it ends the day before ``AS_OF``.
+BACKFILL_START = dt.date(2023, 1, 1)
+# The hour of the day at which a run reads its inputs.
+RUN_HOUR = 6

@@ -127,9 +127,14 @@ def approx_distinct_per_month(
 
 
 def monthly_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and month: summed metrics, distinct active dates and distinct properties."""
-    return df.groupBy(*keys, month_key("date").alias("year_month")).agg(
-        *[sum_or_zero(m).alias(m) for m in METRICS],
+    """Per series and month: summed metrics, distinct active dates and distinct properties.
+
+    Rows are first summed per date and property, so the two distinct counts work on far fewer.
+    """
+    sums = [sum_or_zero(m).alias(m) for m in METRICS]
+    daily = df.groupBy(*keys, "date", "property_id").agg(*sums)
+    return daily.groupBy(*keys, month_key("date").alias("year_month")).agg(
+        *sums,
         F.count_distinct("date").alias("active_dates"),
         F.count_distinct("property_id").alias("properties"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nowcast.functions.calendar import days_to_month_end, frac_of_month, month_of_year, weekday
-from nowcast.functions.metrics import damped_ratio, safe_div
+from nowcast.functions.metrics import METRICS, damped_ratio, safe_div
 from nowcast.operators.aggregates import daily_rollup, monthly_total
 from nowcast.operators.filters import keep_known_labels, keep_labels, with_truncated_metrics
 from nowcast.operators.joins import attach_partial, attach_target, month_lags, same_day_last_month
@@ -83,14 +83,16 @@ def basic_feature_names() -> list[str]:
     return ["year_month", "date", *ROLLUP_COLUMNS, *LAG_COLUMNS, *CALENDAR_COLUMNS, *rolling, *TREND_COLUMNS]
 
 
-def clean_input(df: DataFrame, allowed: Iterable[str] | None, label: str = "origin") -> DataFrame:
-    """Keep the series' rows and truncate metrics to whole numbers.
+def clean_input(
+    df: DataFrame, allowed: Iterable[str] | None, label: str = "origin", keys: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the series' rows with their keys, and truncate metrics to whole numbers.
 
     ``allowed`` is an exact allow-list of labels; ``None`` keeps every non-NULL label (each
     label its own series when ``label`` is among the keys).
     """
     kept = keep_known_labels(df, label) if allowed is None else keep_labels(df, allowed, label)
-    return with_truncated_metrics(kept.select("date", label, "property_id", "device", "users", "sessions", "pageviews"))
+    return with_truncated_metrics(kept.select(*[k for k in keys if k != label], label, "date", *METRICS))
 
 
 def calendar_columns(keys: Sequence[str], true_month_length: bool = False) -> list[Column]:
@@ -115,8 +117,8 @@ def trend_columns() -> list[Column]:
 
 
 def _daily_base(daily: DataFrame, monthly: DataFrame, keys: Sequence[str], allowed, label: str) -> DataFrame:
-    rolled = daily_rollup(clean_input(daily, allowed, label), keys, label)
-    totals = monthly_total(clean_input(monthly, allowed, label), keys)
+    rolled = daily_rollup(clean_input(daily, allowed, label, keys), keys, label)
+    totals = monthly_total(clean_input(monthly, allowed, label, keys), keys)
     return month_lags(rolled, totals, keys)
 
 
@@ -147,44 +149,37 @@ def feature_table(
     )
     need_last_month = bool(wanted_set & set(LAST_MONTH_COLUMNS))
 
-    base = _daily_base(daily, monthly, keys, allowed, label)
-    x = base.select(
-        *keys,
-        "year_month",
-        "date",
-        *ROLLUP_COLUMNS,
-        *LAG_COLUMNS,
-        *calendar_columns(keys, true_month_length),
-        *rolling_columns(keys),
-        *trend_columns(),
-    )
-
+    x = _daily_base(daily, monthly, keys, allowed, label)
+    if need_partial:
+        partial_rolled = daily_rollup(clean_input(month_to_date, allowed, label, keys), keys, label)
+        x = attach_partial(x, partial_rolled.select("*", *rolling_columns(keys)), keys)
+    if need_last_month:
+        if last_month_from == "daily":
+            x = same_day_last_month(x, keys, "users_partial")
+        elif last_month_from == "month_to_date":
+            lookup = partial_rolled.select(*keys, F.col("date").alias("prev_date"),
+                                           F.col("users").alias("users_partial_prev"))
+            x = x.withColumn("prev_date", F.add_months("date", -1)).join(lookup, [*keys, "prev_date"], "left")
+        else:
+            raise ValueError(f"unknown last-month source: {last_month_from}")
+
+    # The daily block comes last: the lookup above moves rows that lack its columns, and leaves
+    # them partitioned as these windows need them.
+    x = x.select("*", *calendar_columns(keys, true_month_length), *rolling_columns(keys), *trend_columns())
     if need_partial:
-        partial_rolled = daily_rollup(clean_input(month_to_date, allowed, label), keys, label)
-        partial = partial_rolled.select("*", *rolling_columns(keys))
-        x = attach_partial(x, partial, keys)
         versus = []
         for c in ROLLUP_COLUMNS:
             versus.append((F.col(c) - F.col(f"{c}_partial")).alias(f"{c}_daily_vs_partial"))
             versus.append(damped_ratio(c, f"{c}_partial").alias(f"{c}_daily_vs_partial_div"))
         x = x.select("*", *versus)
-
-        if need_last_month:
-            if last_month_from == "daily":
-                x = same_day_last_month(x, keys, "users_partial")
-            elif last_month_from == "month_to_date":
-                lookup = partial_rolled.select(*keys, F.col("date").alias("prev_date"),
-                                               F.col("users").alias("users_partial_prev"))
-                x = x.withColumn("prev_date", F.add_months("date", -1)).join(lookup, [*keys, "prev_date"], "left")
-            else:
-                raise ValueError(f"unknown last-month source: {last_month_from}")
-            change = F.col("users_partial_prev") - F.col("users_partial")
-            x = x.select(
-                "*",
-                change.alias("partial_today_vs_lastmonth"),
-                safe_div(F.col("users_partial"), change).alias("partial_today_vs_lastmonth_ratio"),
-                safe_div("users_partial", "users_d1").alias("total_m0_vs_partial"),
-            )
+    if need_last_month:
+        change = F.col("users_partial_prev") - F.col("users_partial")
+        x = x.select(
+            "*",
+            change.alias("partial_today_vs_lastmonth"),
+            safe_div(F.col("users_partial"), change).alias("partial_today_vs_lastmonth_ratio"),
+            safe_div("users_partial", "users_d1").alias("total_m0_vs_partial"),
+        )
 
     ordered = [c for c in feature_names() if c in wanted_set or c in ("year_month", "date")]
     return x.select(*keys, *ordered)
@@ -217,7 +212,7 @@ def feature_table_basic(
 def monthly_targets(monthly: DataFrame, keys: Sequence[str] = (), allowed: Iterable[str] | None = None,
                     label: str = "origin") -> DataFrame:
     """Per series and month: ``y`` total users and ``y_diff`` change from the previous month present."""
-    return target_diff(monthly_total(clean_input(monthly, allowed, label), keys), list(keys))
+    return target_diff(monthly_total(clean_input(monthly, allowed, label, keys), keys), list(keys))
 
 
 def training_table(

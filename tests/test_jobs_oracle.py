@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duckdb_result
-from nowcast.jobs import audits, cleaning, features, publishing, rollups, series
+from nowcast.jobs import audits, cleaning, features, outlook, publishing, rollups, series
 
 CASES = [
     (cleaning.origin_filter_ci, cleaning.ORIGIN_FILTER_CI_SQL),
@@ -63,6 +63,9 @@ CASES = [
     (features.model_score, features.MODEL_SCORE_SQL),
     (publishing.predict_outputs, publishing.PREDICT_OUTPUTS_SQL),
     (features.model_score_basic, features.MODEL_SCORE_BASIC_SQL),
+    (outlook.audience_outlook, outlook.AUDIENCE_OUTLOOK_SQL),
+    (outlook.published_accuracy, outlook.PUBLISHED_ACCURACY_SQL),
+    (outlook.backfill_publish, outlook.BACKFILL_PUBLISH_SQL),
 ]
 
 
