@@ -11,6 +11,8 @@ give repeated rows; an empty table gives an empty ledger; other columns are igno
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,11 +106,16 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measurements plus ``failed_bits``: one bit for each rule of ``RULES`` that failed."""
+    """Measurements plus ``failed_bits``: one bit for each rule of ``RULES`` that failed.
+
+    Rows are counted on the way, which keeps the optimiser from repeating every measurement
+    inside the filters that callers apply to the ledger.
+    """
     bits = F.lit(0).cast("long")
     for place, condition in enumerate(RULES.values()):
         bits = bits + F.when(F.expr(condition), F.lit(1 << place)).otherwise(F.lit(0)).cast("long")
-    return measure(docs, id_col, text_col).withColumn("failed_bits", bits)
+    entries = measure(docs, id_col, text_col).withColumn("failed_bits", bits)
+    return entries.observe(f"judged_documents_{uuid.uuid4().hex}", F.count("*").alias("rows"))
 
 
 def passes(policy: str, bits: str = "failed_bits") -> Column:
@@ -119,8 +126,6 @@ def passes(policy: str, bits: str = "failed_bits") -> Column:
 def keep(docs: DataFrame, policies: list[str], text_col: str = "text") -> DataFrame:
     """The rows that pass every policy, in place: nothing is shuffled or joined."""
     entries = ledger(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), id_col="row")
-    # Counting here also keeps the optimiser from repeating all measurements inside the filter.
-    entries = entries.observe("judged_documents", F.count("*").alias("rows"))
     for policy in policies:
         entries = entries.where(passes(policy))
     return entries.select("row.*")

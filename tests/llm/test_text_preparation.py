@@ -63,6 +63,13 @@ def test_quality_measurements_match_brute_force(docs, no_docs):
     assert quality.ledger(no_docs).count() == 0
 
 
+def test_ledgers_can_be_filtered_and_combined(docs):
+    entries = quality.ledger(docs)
+    failed = entries.where("failed_bits != 0 AND n_words > 0")
+    assert failed.union(quality.ledger(docs.limit(1))).count() == failed.count() + 1
+    assert entries.join(failed.select("doc_id"), "doc_id").count() == failed.count()
+
+
 def test_rule_ablations_count_what_each_rule_alone_rejects(docs):
     entries = [row.failed_bits for row in quality.ledger(docs).collect()]
     for row in quality.ablations(quality.ledger(docs)).collect():
