@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nowcast.session import reliable_checkpoint
+from nowcast.session import scratch_path
 
 CAPACITY = 2048
 END_ID = 1
@@ -57,12 +57,12 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-    capacity: int = CAPACITY, with_ids: bool = False,
+    capacity: int = CAPACITY, with_ids: bool = True,
 ) -> DataFrame:
     """Every document's tokens, its end token last, cut into pieces of at most ``capacity``.
 
-    Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and, on request,
-    ``ids`` (little-endian 32-bit token ids).
+    Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and, unless
+    switched off, ``ids`` (little-endian 32-bit token ids).
     """
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(tokenizer_file)
@@ -114,10 +114,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
     A piece's group comes from a hash of its document and start, so one very long document
     is spread over all groups, and the same input always gives the same sequences.
+
+    Only lengths are grouped; token ids join their places afterwards, by a number that is
+    stored with each piece, so a group's memory does not grow with its tokens.
     """
-    pieces = reliable_checkpoint(pieces)
-    groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("piece_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    spark, path = pieces.sparkSession, scratch_path(pieces.sparkSession, "pieces")
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    stored = spark.read.parquet(path)
+    groups = max(1, -(-stored.count() // group_pieces))
+    dealt = stored.select(
+        "piece", "doc_id", "start", "length",
+        F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).alias("piece_group"),
+    )
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
@@ -125,14 +133,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         base = int(group["piece_group"].iloc[0]) << 32
         group["sequence_id"] = [base + bin_ for bin_, _ in placed]
         group["offset"] = [offset for _, offset in placed]
-        return group.drop(columns="piece_group")
+        return group[["piece", "sequence_id", "offset"]]
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    return dealt.groupBy("piece_group").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
+    places = dealt.groupBy("piece_group").applyInPandas(fill, "piece long, sequence_id long, offset long")
+    return stored.join(places, "piece").drop("piece")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """Tokenise, cut and pack documents; one row per piece."""
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """Tokenise, cut and pack documents; one row per piece, with its token ids."""
     return pack(token_pieces(docs, tokenizer_file, capacity=capacity, with_ids=with_ids), capacity)
 
 
@@ -142,5 +150,6 @@ def default_tokenizer() -> str:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), default_tokenizer())
+    """All documents packed into sequences of at most 2048 tokens; a checksum stands for each piece's ids."""
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), default_tokenizer())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -143,6 +144,12 @@ def test_packing_places_every_token_once(docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_sequences_can_be_built_from_the_packed_pieces(docs):
+    rows = packing.pack_documents(docs, packing.default_tokenizer()).toPandas()
+    assert [len(ids) // 4 for ids in rows["ids"]] == rows["length"].tolist()
+    assert [zlib.crc32(ids) for ids in rows["ids"]] == rows["ids_crc32"].tolist()
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     lengths = sorted((draw.randint(1, 100) for _ in range(300)), reverse=True)
     free, expected = [], []
