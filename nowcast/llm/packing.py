@@ -40,19 +40,20 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary file as an encoder, kept for later tasks of the process.
 
     Such files write printable Latin-1 bytes as themselves and the others from U+0100 on, and
-    number tokens in the order of their merges. Special tokens in a text are ordinary text.
+    number tokens in the order of their merges. An added token in a text, such as an end mark,
+    is one token and parts the text around it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in plain]
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in vocabulary["added_tokens"]}
+    special = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
     ranks = {
         bytes(to_byte[char] for char in token): rank
         for token, rank in vocabulary["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(
@@ -69,7 +70,7 @@ def token_pieces(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[: 5 + with_ids])

@@ -150,6 +150,23 @@ def test_sequences_can_be_built_from_the_packed_pieces(docs):
     assert [zlib.crc32(ids) for ids in rows["ids"]] == rows["ids_crc32"].tolist()
 
 
+def test_added_tokens_in_a_text_are_single_tokens():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    tokenizer, encoding = Tokenizer.from_file(path), packing.load_encoding(path)
+    for text in ("<|endoftext|>", "one  <|endoftext|>  two\n\n<|endoftext|><|endoftext|>x", "<|endoftext|", "a <|ENDOFTEXT|> b"):
+        ids = encoding.encode_to_numpy(text, allowed_special="all").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
+def test_packed_ids_keep_added_tokens(spark):
+    rows = spark.createDataFrame([(1, "one<|endoftext|>two")], "doc_id long, text string")
+    piece = packing.pack_documents(rows, packing.default_tokenizer()).first()
+    assert 50256 in np.frombuffer(piece.ids, "<u4")
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     lengths = sorted((draw.randint(1, 100) for _ in range(300)), reverse=True)
     free, expected = [], []
