@@ -29,14 +29,14 @@ PATTERNS = {
 CANDIDATE = re.compile(r"[A-Za-z0-9_.-]{16,}")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Published credential formats: fixed start, characters that follow, and how many.
+#: Published credential formats: fixed start, characters that follow, and the least and most of them.
 PUBLISHED = {
-    "github": ("ghp_", DIGITS + LOWER + UPPER, 36),
-    "gitlab": ("glpat-", DIGITS + LOWER + UPPER + "_-", 20),
-    "google": ("AIza", DIGITS + LOWER + UPPER + "_-", 35),
-    "npm": ("npm_", DIGITS + LOWER + UPPER, 36),
-    "slack": ("xoxb-", DIGITS + LOWER + UPPER + "-", 50),
-    "stripe": ("sk_live_", DIGITS + LOWER + UPPER, 24),
+    "github": ("ghp_", DIGITS + LOWER + UPPER, 36, 40),
+    "gitlab": ("glpat-", DIGITS + LOWER + UPPER + "_-", 20, 50),
+    "google": ("AIza", DIGITS + LOWER + UPPER + "_-", 35, 39),
+    "npm": ("npm_", DIGITS + LOWER + UPPER, 36, 40),
+    "slack": ("xoxb-", DIGITS + LOWER + UPPER + "-", 40, 72),
+    "stripe": ("sk_live_", DIGITS + LOWER + UPPER, 24, 99),
 }
 
 
@@ -44,15 +44,20 @@ def labelled_examples(per_format: int = 400, seed: int = 7) -> list[tuple[str, s
     """Labelled credentials drawn at random from the published formats; none is a real one."""
     draw = random.Random(seed)
     return [
-        (name, start + "".join(draw.choices(characters, k=length)))
-        for name, (start, characters, length) in PUBLISHED.items() for _ in range(per_format)
+        (name, start + "".join(draw.choices(characters, k=draw.randint(least, most))))
+        for name, (start, characters, least, most) in PUBLISHED.items() for _ in range(per_format)
     ]
 
 
+#: Stands for the end of a credential; no text character equals it.
+END = ""
+
+
 class Automaton:
     """Probabilistic automaton of one credential format, learned from examples.
 
     ``alpha`` is the significance below which two states' next-character frequencies differ.
+    The end of a credential counts as one more character, ``END``, so length is learned too.
     """
 
     def __init__(self, examples: Iterable[str], alpha: float = 0.05):
@@ -73,8 +78,8 @@ class Automaton:
                     self._uses.append(defaultdict(int))
                 state = self._next[state][char]
                 self._seen[state] += 1
+            self._uses[state][END] += 1
         self._merge_states()
-        self.lengths = min(map(len, examples)), max(map(len, examples))
         scores = [self.score(value) for value in examples]
         spread = max(scores) - min(scores)
         self.threshold = min(scores) - spread / 2
@@ -98,6 +103,8 @@ class Automaton:
             self._seen[kept] += self._seen[gone]
             for char, count in self._uses[gone].items():
                 self._uses[kept][char] += count
+                if char == END:
+                    continue
                 if char in self._next[kept]:
                     todo.append((self._next[kept][char], self._next[gone][char]))
                 else:
@@ -125,9 +132,7 @@ class Automaton:
         self._next = [{char: place[to] for char, to in self._next[old].items()} for old in settled]
 
     def score(self, value: str) -> float:
-        """Mean log-likelihood of a character; minus infinity where the format has no such step."""
-        if not self.lengths[0] <= len(value) <= self.lengths[1]:
-            return -math.inf
+        """Mean log-likelihood of a character and the end; minus infinity where the format has no such step."""
         state, total = 0, 0.0
         for char in value:
             following = self._next[state].get(char)
@@ -135,7 +140,8 @@ class Automaton:
                 return -math.inf
             total += math.log(self._uses[state][char] / self._seen[state])
             state = following
-        return total / len(value)
+        ends = self._uses[state].get(END, 0)
+        return (total + math.log(ends / self._seen[state])) / (len(value) + 1) if ends else -math.inf
 
 
 def learn_formats(labelled: Iterable[tuple[str, str]]) -> dict[str, Automaton]:
@@ -158,12 +164,13 @@ def find_spans(text: str, formats: dict[str, Automaton]) -> list[tuple[str, int,
     ]
     base = list(spans)
     for match in CANDIDATE.finditer(text):
-        value = match[0].rstrip(".-")
+        # A final "-" or "." can belong to the credential or to the sentence: the longest fit counts.
+        values = dict.fromkeys([match[0], match[0].rstrip("."), match[0].rstrip(".-")])
+        fits = ((name, value) for value in values for name, automaton in formats.items() if automaton.score(value) >= automaton.threshold)
+        name, value = next(fits, (None, ""))
         start, end = match.start(), match.start() + len(value)
-        for name, automaton in formats.items():
-            if automaton.score(value) >= automaton.threshold and not any(s < end and start < e for _, s, e in base):
-                spans.append((name, start, end))
-                break
+        if name and not any(s < end and start < e for _, s, e in base):
+            spans.append((name, start, end))
     order = [*PATTERNS, *formats]
     return sorted(spans, key=lambda span: (span[1], order.index(span[0])))
 

@@ -116,6 +116,21 @@ def test_learned_formats_find_held_out_credentials():
     assert secrets.find_spans("incomprehensibilities counterrevolutionaries internationalisation " * 20, formats) == []
 
 
+def test_credentials_of_any_usual_length_are_found_whole():
+    formats = secrets.learn_formats(secrets.labelled_examples())
+    letters = "aZ3kQ9xW7bT1mR5vY8nC2pL6"
+    made_up = {  # none is a real credential
+        "slack": ["xoxb-" + "1234567890-" * 2 + letters, "xoxb-" + "1234567890123-" * 2 + letters],
+        "stripe": ["sk_live_" + letters, "sk_live_" + letters * 4],
+        "google": ["AIza" + (letters * 2)[:34] + "-"],
+        "gitlab": ["glpat-" + letters[:19] + "-"],
+    }
+    for name, values in made_up.items():
+        for value in values:
+            for after in (" there", ".", ""):
+                assert secrets.find_spans(f"see {value}{after}", formats) == [(name, 4, 4 + len(value))]
+
+
 def test_secret_spans_and_redaction(docs, no_docs):
     found = by_id(docs.select("doc_id", secrets.secret_spans(F.col("text")).alias("spans")))
     text = TEXTS_IN[9]
