@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to lines, one per block element, with empty lines where something that is
-not part of an article stood. Text lengths are summed over sliding windows of lines; text is
-kept from where a window sum surges to where it dives to nothing.
+not part of an article stood. An article or main element keeps all its lines. Without one, text
+lengths are summed over sliding windows of lines; text is kept from where a window sum surges to
+where it dives to nothing.
 
 Defined results: a null or empty page has an empty text; repeated rows give repeated rows; an
 empty table gives an empty result; other columns are ignored.
@@ -114,8 +115,11 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """Text between surges and dives of the window sums, its lines parted by an empty line."""
+    """Text of the article, or else between surges and dives of the window sums; an empty line parts lines."""
     lines = page_lines(html or "")
+    article = [line[0] for line in lines if line[2]]
+    if article:
+        return "\n\n".join(article)
     runs: list[list[tuple[str, int, bool]]] = []
     dived = True
     for i, line in enumerate(lines):
@@ -125,11 +129,8 @@ def main_text(html: str | None) -> str:
         dived = not window
         if window and line[0]:
             runs[-1].append(line)
-    if any(inside for run in runs for _, _, inside in run):
-        kept = [line for run in runs for line in run if line[2]]
-    else:
-        weights = [sum(length for _, length, _ in run) for run in runs]
-        kept = [line for run, weight in zip(runs, weights) if weight >= LEAST_SHARE * max(weights) for line in run]
+    weights = [sum(length for _, length, _ in run) for run in runs]
+    kept = [line for run, weight in zip(runs, weights) if weight >= LEAST_SHARE * max(weights) for line in run]
     return "\n\n".join(text for text, _, _ in kept)
 
 

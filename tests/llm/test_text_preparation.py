@@ -242,6 +242,12 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_articles_keep_lists_of_links():
+    links = [f"Source {i}" for i in range(12)]
+    page = "<article><p>Text.</p><ul>" + "".join(f"<li><a href='/'>{link}</a></li>" for link in links) + "</ul></article>"
+    assert html_text.main_text(page) == "\n\n".join(["Text.", *links])
+
+
 def test_url_rules_match_a_plain_search(spark):
     addresses = [
         None, "", "no scheme.org/", "http://Sub.Example.org/es/1?q=/en/", "http://example.org/en/12", "https://example.org/en/2",
