@@ -12,6 +12,7 @@ empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,6 +29,11 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
+#: Elements that give a text its form; what stands in them belongs to the element around them.
+FLOW = set(
+    "blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre section summary table tbody tfoot "
+    "thead tr ul".split()
+)
 #: Elements that never hold article text.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
 #: Words in an element's class, id or role that say the same.
@@ -55,22 +61,51 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
     return not ASIDE_WORDS.isdisjoint(words)
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """A page as lines: text, length of the text outside links, and whether an article holds it."""
-    gap = [("", 0, False)] * WINDOW
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> list[tuple[str, int, bool, set[int]]]:
+    """A page as lines: text, length of the text outside links, whether an article holds it, and its parents.
+
+    Parents are numbers of elements that a line, or the excluded block of an empty line, stands
+    in directly; a text right in a ``div`` also counts as standing in the element around that.
+    """
+    gap = [("", 0, False, set())] * WINDOW
+    lines: list[tuple[str, int, bool, set[int]]] = []
+    # Open elements around texts: name, number, and how many texts came before.
+    around = [("", 0, 0)]
+    opened: Counter[str] = Counter()
+    number = texts = 0
+    in_flow = False
+    #: Elements that hold nothing but excluded blocks, with the element around each.
+    hollow: dict[int, int] = {}
     parts: list[str] = []
     unlinked = main = links = depth = at = 0
     skipped = ""
 
     def end_line():
-        nonlocal unlinked
+        nonlocal unlinked, texts
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, unlinked, main > 0))
+            lines.append((text, unlinked, main > 0, {place[1] for place in around[-1 if in_flow else -2 :]}))
+            texts += 1
         parts.clear()
         unlinked = 0
 
+    def enter_or_leave(name, closing):
+        nonlocal number, in_flow
+        in_flow = name in FLOW and not closing and name not in VOID
+        if name in FLOW:
+            return
+        if not closing:
+            number += 1
+            around.append((name, number, texts))
+            opened[name] += 1
+        while closing and opened[name]:
+            last, inner, before = around.pop()
+            opened[last] -= 1
+            if texts == before:
+                hollow[inner] = around[-1][1]
+            if last == name:
+                break
+
     while at < len(html):
         tag = TAG.search(html, at)
         if not skipped:
@@ -97,21 +132,40 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 continue
         elif not closing and name not in VOID and _is_aside(name, tag[3], main > 0):
             end_line()
-            lines += gap
+            lines += [("", 0, False, {around[-1][1]})] * WINDOW
             skipped, depth = name, 1
             continue
         if name in MAIN:
             end_line()
             lines += gap
             main = max(0, main + (-1 if closing else 1))
+            enter_or_leave(name, closing)
         elif name not in INLINE:
             end_line()
+            enter_or_leave(name, closing)
         elif name == "a":
             links = 0 if closing else 1
         elif name in SPACED:
             parts.append(" ")
     end_line()
-    return lines
+    for inner in sorted(hollow):
+        hollow[inner] = hollow.get(hollow[inner], hollow[inner])
+    return [line if line[0] else (*line[:3], {hollow.get(parent, parent) for parent in line[3]}) for line in lines]
+
+
+def _joined(runs: list[list[tuple]], between: list[list[tuple]]) -> list[list[tuple]]:
+    """Runs of lines, made one where only excluded blocks of an element that both stand in part them."""
+    joined: list[list[tuple]] = []
+    before: set[int] = set()
+    for run, parting in zip(runs, between):
+        parents = set().union(*(line[3] for line in run))
+        if joined and all(not line[0] and line[3] & before & parents for line in parting):
+            joined[-1] += run
+            before |= parents
+        else:
+            joined.append(list(run))
+            before = parents
+    return joined
 
 
 def main_text(html: str | None) -> str:
@@ -120,18 +174,23 @@ def main_text(html: str | None) -> str:
     article = [line[0] for line in lines if line[2]]
     if article:
         return "\n\n".join(article)
-    runs: list[list[tuple[str, int, bool]]] = []
+    runs: list[list[tuple]] = []
+    between: list[list[tuple]] = [[]]
     dived = True
     for i, line in enumerate(lines):
-        window = sum(length for _, length, _ in lines[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1])
+        window = sum(line[1] for line in lines[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1])
         if window and dived:
             runs.append([])
+            between.append([])
         dived = not window
+        if dived:
+            between[-1].append(line)
         if window and line[0]:
             runs[-1].append(line)
-    weights = [sum(length for _, length, _ in run) for run in runs]
+    runs = _joined(runs, between)
+    weights = [sum(line[1] for line in run) for run in runs]
     kept = [line for run, weight in zip(runs, weights) if weight >= LEAST_SHARE * max(weights) for line in run]
-    return "\n\n".join(text for text, _, _ in kept)
+    return "\n\n".join(line[0] for line in kept)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -248,6 +248,14 @@ def test_articles_keep_lists_of_links():
     assert html_text.main_text(page) == "\n\n".join(["Text.", *links])
 
 
+def test_text_after_an_advert_is_kept_on_long_pages_without_an_article():
+    long, closing = ["word " * 160 + str(i) for i in range(10)], "The end. " * 30
+    start = "<body><div>Call us</div><nav>Menu</nav><div id='page'>" + "".join(f"<p>{text}</p>" for text in long)
+    for advert in ("<div class='ad'>Buy!</div>", "<div><div><div class='ad'>Buy!</div></div></div>", "<aside>a</aside><div class='ad'>b</div>"):
+        page = f"{start}{advert}<p>{closing}</p></div><footer>Imprint</footer><div>All rights reserved</div></body>"
+        assert html_text.main_text(page) == "\n\n".join([*long, closing.strip()])
+
+
 def test_url_rules_match_a_plain_search(spark):
     addresses = [
         None, "", "no scheme.org/", "http://Sub.Example.org/es/1?q=/en/", "http://example.org/en/12", "https://example.org/en/2",
