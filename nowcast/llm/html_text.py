@@ -26,7 +26,7 @@ WINDOW = 5
 LEAST_SHARE = 0.1
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 #: Elements that give a text its form; what stands in them belongs to the element around them.
@@ -42,6 +42,12 @@ ASIDE_WORDS = set(
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that name a part of a page; with words of the above they make up whole names of clutter.
+PART_WORDS = set(
+    "area articles bar block bottom box button buttons container content form icons inline item items left link links list "
+    "posts right section sidebar signup slot stories top unit widget wrap wrapper".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
 INLINE = set(
     "a abbr b bdi bdo br cite code data del dfn em font i img input ins kbd label link mark meta q s samp small source span "
@@ -57,8 +63,16 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
         return True
     if name in MAIN or name in {"html", "body"} or "=" not in attributes:
         return False
-    words = (word for _, value in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
-    return not ASIDE_WORDS.isdisjoint(words)
+    for attribute, value in ATTRIBUTE.findall(attributes):
+        # Ids of headings, their inline parts and sections come from the heading's words.
+        titled = attribute.lower() == "id" and (name in HEADINGS or name in INLINE or name == "section")
+        if titled and (in_main or name != "section"):
+            continue
+        for whole in value.lower().strip("\"'").split():
+            words = {word for word in re.split(r"[^a-z]+", whole) if word}
+            if words & ASIDE_WORDS and (words <= ASIDE_WORDS | PART_WORDS or not (in_main or titled)):
+                return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool, set[int]]]:

@@ -256,6 +256,14 @@ def test_text_after_an_advert_is_kept_on_long_pages_without_an_article():
         assert html_text.main_text(page) == "\n\n".join([*long, closing.strip()])
 
 
+def test_sections_are_not_taken_for_clutter_by_a_word_of_their_name():
+    names = ["related-work", "search-methods", "social-history", "comments"]
+    sections = "".join(f"<section id='{name}'><h2 id='{name}'>{name}</h2></section>" for name in names)
+    clutter = "<div class='share-buttons'>Share</div><div id='related-articles'>More</div>"
+    assert html_text.main_text(f"<article>{sections}<div class='social-history'>x</div>{clutter}</article>") == "\n\n".join([*names, "x"])
+    assert html_text.main_text(f"<div>{sections}</div>") == "\n\n".join(names[:3])
+
+
 def test_url_rules_match_a_plain_search(spark):
     addresses = [
         None, "", "no scheme.org/", "http://Sub.Example.org/es/1?q=/en/", "http://example.org/en/12", "https://example.org/en/2",
