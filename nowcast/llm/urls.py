@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nowcast.llm.url_rules import HOSTS, PATHS
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,9 +41,15 @@ def listed_rule(verdict: str, address: str) -> Rule:
     return Rule(address, rf"^([^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", verdict, tuple(whole), listed=True)
 
 
-def host_word_rule(words: str) -> Rule:
-    """Block hosts that hold some words, joined by hyphens, as a whole part of a label."""
-    return Rule(words, rf"^([^/]*[.-])?{re.escape(words)}[.-][^/]*(/|$)", "block", tuple(words.split("-")))
+def host_word_rule(words: str, unless: str = "") -> Rule:
+    """Block hosts that hold some words, joined by hyphens, as a whole part of a label, and no word of ``unless``."""
+    other = rf"(?![^/]*\b({'|'.join(unless.split())})\b)" if unless else ""
+    return Rule(words, rf"^{other}([^/]*[.-])?{re.escape(words)}[.-][^/]*(/|$)", "block", tuple(words.split("-")))
+
+
+def path_word_rule(words: str) -> Rule:
+    """Block paths that hold some words, joined by hyphens, as a whole part of a segment."""
+    return Rule(f"/{words}", rf"(?i)^[^/]*/(.*[/_.-])?{re.escape(words)}([/_.-]|$)", "block", tuple(words.split("-")))
 
 
 #: Hosts and paths with a fixed verdict; the longest that fits decides.
@@ -52,8 +60,9 @@ LISTED = [
     listed_rule("allow", "com/fr/"),
     listed_rule("block", "com/de/"),
 ]
-#: Words in host names of advertising, gambling and spam sites.
-HOST_WORDS = [host_word_rule(words) for words in ("ads-track", "adult-x", "casino", "cheap-pills", "free-bets", "spam-farm")]
+#: Words in addresses of advertising, gambling, adult and spam sites.
+HOST_WORDS = [host_word_rule(words, unless) for words, unless in HOSTS]
+PATH_WORDS = [path_word_rule(words) for words in PATHS]
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -111,4 +120,4 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    return judge(spark.read.parquet(f"{data_dir}/pages.parquet"), [*LISTED, *HOST_WORDS])
+    return judge(spark.read.parquet(f"{data_dir}/pages.parquet"), [*LISTED, *HOST_WORDS, *PATH_WORDS])

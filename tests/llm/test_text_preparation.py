@@ -278,6 +278,14 @@ def test_url_rules_match_a_plain_search(spark):
     assert [i for i in range(13) if found[i].verdict == "block"] == [3, 4, 8, 9, 12]
 
 
+def test_general_url_rules_judge_hosts_and_paths(spark):
+    unwanted = ["http://www.poker-room.net/", "http://adserver.x.net/a", "http://x.net/Best-Online-Casino-2020.html", "http://adult-films.net/"]
+    wanted = ["http://adult-education.net/", "http://anti-spam.net/", "http://alphabet.net/", "http://x.net/downloads/essex"]
+    rows = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
+    found = by_id(urls.judge(rows, [*urls.HOST_WORDS, *urls.PATH_WORDS]), "page_id")
+    assert [found[i].verdict for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+
+
 def test_licences_are_found_in_other_spelling(spark):
     mit = TEXTS["MIT"].replace("<year> <copyright holders>", "2021 Some Person").replace("license", "licence").upper()
     rows = spark.createDataFrame([(1, mit), (2, "text\n * Released under the MIT License\nmore"), (3, None), (4, mit + " but")], "doc_id long, text string")
