@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nowcast.jobs import settings
 from nowcast.plans import features as plan
+from nowcast.plans import python_models
 from nowcast.plans.scoring import load_linear_model, scale_prediction, score
 from nowcast.sources.tables import read_table
 
@@ -101,6 +103,18 @@ FROM f LEFT JOIN sc ON sc.date = f.date
 """
 
 
+def score_python_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Every label's month estimate, day by day, from a Python model saved at ``model_path``.
+
+    The estimate is last month's users plus the change that the model predicts.
+    """
+    model = python_models.load(spark, model_path)
+    wanted = list(dict.fromkeys([*model.features, "users_d1"]))
+    table = plan.feature_table(*_inputs(spark, data_dir), keys=["origin"], allowed=None, columns=wanted)
+    scored = score(table, model).withColumn("predicted_users", F.col("users_d1") + F.col("prediction"))
+    return scored.select(*dict.fromkeys(["origin", "date", *wanted, "prediction", "predicted_users"]))
+
+
 def model_score_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the published network's 40-column table with the older variants' saved model.
 

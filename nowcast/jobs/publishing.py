@@ -104,9 +104,12 @@ FROM scored WHERE rank_in_month <= 7 GROUP BY 1
 """
 
 
-def live_results(spark: SparkSession, data_dir: str, value_column: str) -> tuple[DataFrame, DataFrame]:
-    """Month and day result rows of the live run as of the configured day."""
-    model = load_linear_model(read_table(spark, data_dir, "model_terms"), settings.LIVE_MODEL)
+def live_results(spark: SparkSession, data_dir: str, value_column: str, model=None) -> tuple[DataFrame, DataFrame]:
+    """Month and day result rows of the live run as of the configured day.
+
+    ``model`` is by default the live linear model; a loaded Python or Spark ML model works too.
+    """
+    model = model or load_linear_model(read_table(spark, data_dir, "model_terms"), settings.LIVE_MODEL)
     return publish.run(
         read_table(spark, data_dir, "traffic_daily"),
         read_table(spark, data_dir, "traffic_mtd"),
@@ -123,14 +126,14 @@ def live_results(spark: SparkSession, data_dir: str, value_column: str) -> tuple
     )
 
 
-def publish_to(spark: SparkSession, data_dir: str, month_path: str, day_path: str) -> None:
+def publish_to(spark: SparkSession, data_dir: str, month_path: str, day_path: str, model=None) -> None:
     """Run the live job and upsert its results into the keyed tables at the given paths.
 
     The catalog names the target tables and their value column.
     """
     catalog = read_table(spark, data_dir, "column_catalog")
     (month_table, value_column), (day_table, _) = published_table(catalog, "month"), published_table(catalog, "day")
-    month_rows, day_rows = live_results(spark, data_dir, value_column)
+    month_rows, day_rows = live_results(spark, data_dir, value_column, model)
     publish.publish(spark, month_rows, day_rows, catalog, month_table, day_table, month_path, day_path)
 
 

@@ -3,15 +3,15 @@
 Each series is identified by ``keys`` (a list of columns, possibly empty). Aggregations are
 plain ``groupBy().agg()`` calls with built-in functions, so Spark combines partial results on
 the map side before the shuffle; a label holding a large share of the rows is spread across
-reducers by its dates, and exact medians keep a value -> count map per group rather than the
-raw rows.
+reducers by its dates. Exact medians first count the rows of each value, which is a plain hash
+aggregation, and then weigh the values by those counts, so raw rows are never sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nowcast.functions.calendar import month_key
@@ -28,21 +28,49 @@ def daily_sums(df: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METR
 
 def daily_median(df: DataFrame, keys: Sequence[str], metric: str = "sessions") -> DataFrame:
     """Per series and date, the exact median of a metric across rows (mean of the middle pair)."""
-    return df.groupBy(*keys, "date").agg(F.median(metric).cast("double").alias(f"{metric}_median"))
+    counts = df.groupBy(*keys, "date", metric).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.groupBy(*keys, "date").agg(weighted_median(metric, "rows").alias(f"{metric}_median"))
 
 
-def daily_rollup(df: DataFrame, keys: Sequence[str], label: str = "origin") -> DataFrame:
+def weighted_median(value: str, rows: str) -> Column:
+    """Exact median of values that each stand for a number of rows; NULL values are skipped."""
+    return F.percentile(F.col(value), 0.5, F.col(rows)).cast("double")
+
+
+def session_values(df: DataFrame, keys: Sequence[str], label: str = "origin") -> DataFrame:
+    """Per series, date, label and number of sessions: users and pageviews summed, and ``rows``.
+
+    These counts hold all that a daily rollup needs, so they can be kept current and added to.
+    """
+    return df.groupBy(*dict.fromkeys([*keys, "date", label]), "sessions").agg(
+        F.sum("users").alias("users"), F.sum("pageviews").alias("pageviews"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def rollup_of_values(values: DataFrame, keys: Sequence[str], label: str = "origin") -> DataFrame:
+    """The daily rollup of rows already counted by :func:`session_values`."""
+    return _rollup(values, keys, label, F.col("sessions") * F.col("rows"), weighted_median("sessions", "rows"))
+
+
+def daily_rollup(df: DataFrame, keys: Sequence[str], label: str = "origin", median: bool = True) -> DataFrame:
     """One row per series and date: month key, summed metrics, median sessions, distinct labels.
 
     Columns: ``*keys, year_month, date, users, sessions, sessions_median, pageviews, origins``.
-    When the label is itself a series key the distinct count is 1 by construction, and it is
-    written as a constant so the aggregation needs no extra distinct stage.
+    A caller that has no use for the median can switch it off: it is NULL then, and rows are
+    summed per date at once.
     """
+    if median:
+        return rollup_of_values(session_values(df, keys, label), keys, label)
+    return _rollup(df, keys, label, F.col("sessions"), F.lit(None).cast("double"))
+
+
+def _rollup(df: DataFrame, keys: Sequence[str], label: str, sessions: Column, median: Column) -> DataFrame:
+    # The label is constant within a series that it names, which saves a distinct stage.
     origins = F.lit(1).cast("long") if label in keys else F.count_distinct(label)
     return df.groupBy(*keys, "date").agg(
         sum_or_zero("users").alias("users"),
-        sum_or_zero("sessions").alias("sessions"),
-        F.median("sessions").cast("double").alias("sessions_median"),
+        sum_or_zero(sessions).alias("sessions"),
+        median.alias("sessions_median"),
         sum_or_zero("pageviews").alias("pageviews"),
         origins.alias("origins"),
     ).select(*keys, month_key("date").alias("year_month"), "date", "users", "sessions", "sessions_median",

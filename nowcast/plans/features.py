@@ -116,8 +116,10 @@ def trend_columns() -> list[Column]:
     ]
 
 
-def _daily_base(daily: DataFrame, monthly: DataFrame, keys: Sequence[str], allowed, label: str) -> DataFrame:
-    rolled = daily_rollup(clean_input(daily, allowed, label, keys), keys, label)
+def _daily_base(
+    daily: DataFrame, monthly: DataFrame, keys: Sequence[str], allowed, label: str, median: bool = True
+) -> DataFrame:
+    rolled = daily_rollup(clean_input(daily, allowed, label, keys), keys, label, median)
     totals = monthly_total(clean_input(monthly, allowed, label, keys), keys)
     return month_lags(rolled, totals, keys)
 
@@ -148,10 +150,11 @@ def feature_table(
         wanted_set & set(LAST_MONTH_COLUMNS)
     )
     need_last_month = bool(wanted_set & set(LAST_MONTH_COLUMNS))
+    need_median = any(c.startswith("sessions_median") for c in wanted_set)
 
-    x = _daily_base(daily, monthly, keys, allowed, label)
+    x = _daily_base(daily, monthly, keys, allowed, label, need_median)
     if need_partial:
-        partial_rolled = daily_rollup(clean_input(month_to_date, allowed, label, keys), keys, label)
+        partial_rolled = daily_rollup(clean_input(month_to_date, allowed, label, keys), keys, label, need_median)
         x = attach_partial(x, partial_rolled.select("*", *rolling_columns(keys)), keys)
     if need_last_month:
         if last_month_from == "daily":

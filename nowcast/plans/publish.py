@@ -2,7 +2,7 @@
 
 A run as of a day reads the current month of daily rows, three months of month-to-date rows
 and the monthly history, all ending the day before. It scores the month's days, adds the
-baseline (the newest closed month's users) and publishes:
+baseline (the users on the newest monthly date read) and publishes:
 
 * a day table keyed by ``yyyyMMdd`` text with the predicted month total as scored that day;
 * a month table keyed by the integer ``yyyymm`` with the truncated mean of the month's first
@@ -62,33 +62,26 @@ def extract(
     return RunInputs(pick(daily, window.daily), pick(month_to_date, window.month_to_date), pick(monthly, window.monthly))
 
 
-def baselines(monthly: DataFrame, keys: Sequence[str], allowed: Iterable[str], before: dt.date | None) -> DataFrame:
-    """Per series, users summed on the newest monthly date (before ``before`` when given, so that
-    the running month's partial figure is not mistaken for last month's total)."""
-    rows = keep_labels(monthly, allowed)
-    if before is not None:
-        rows = rows.where(F.col("date") < F.lit(before))
-    return latest_value(rows, keys)
-
-
 def score_run(
     inputs: RunInputs,
     model,
     keys: Sequence[str],
     allowed: Iterable[str],
-    as_of: dt.date,
-    closed_months_only: bool = True,
     first_days: int = 7,
 ) -> tuple[DataFrame, DataFrame]:
     """Scored month and day rows of one run: ``(*keys, year_month, value)`` and
-    ``(*keys, date, value)`` where value = baseline + predicted change."""
+    ``(*keys, date, value)`` where value = baseline + predicted change.
+
+    The baseline is the users summed on the newest monthly date, whether or not that month has
+    closed. ``model`` is anything :func:`nowcast.plans.scoring.score` accepts.
+    """
     keys = list(keys)
     wanted = list(model.features) if hasattr(model, "features") else None
     feats = feature_table(
         inputs.daily, inputs.month_to_date, inputs.monthly, keys=keys, allowed=allowed, columns=wanted
     )
     scored = score(feats, model)
-    base = baselines(inputs.monthly, keys, allowed, as_of.replace(day=1) if closed_months_only else None)
+    base = latest_value(keep_labels(inputs.monthly, allowed), keys)
     # Both tables derive from these rows: scored once, and before anything is written.
     scored = reliable_checkpoint(add_baseline(attach_baseline(scored, base, keys), output="value"))
     return predict_outputs(scored, keys, value="value", n=first_days)
@@ -126,7 +119,7 @@ def run(
     """Month and day result rows of the live run for one series."""
     allowed = list(allowed)
     inputs = extract(daily, month_to_date, monthly, source_name, run_window(as_of, offset_days, history_start))
-    month, day = score_run(inputs, model, [], allowed, as_of, first_days=first_days)
+    month, day = score_run(inputs, model, [], allowed, first_days=first_days)
     return shape_results(month, day, run_ts, value_column)
 
 

@@ -4,8 +4,8 @@ daily outputs derived from the scored rows.
 A linear model stored as terms (intercept + weight per named feature) is compiled into one
 Column expression, so scoring is a projection inside whole-stage code generation and the
 feature plan computes only the columns the model names. A fitted Spark ML pipeline is applied
-with ``transform``; both run on the executors, and nothing is collected except the model's
-own parameters.
+with ``transform``, and any other saved Python model in batches of rows. All run on the
+executors, and nothing is collected except the model's own parameters.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nowcast.operators.windows import first_n_per_month
+from nowcast.plans.python_models import PythonModel
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,11 @@ def load_linear_model(model_terms: DataFrame, name: str) -> LinearModel:
 def score(features: DataFrame, model, output: str = "prediction") -> DataFrame:
     """Add the model's prediction to every feature row.
 
-    ``model`` is a :class:`LinearModel` or a fitted Spark ML model whose ``transform`` writes a
-    ``prediction`` column (see :mod:`nowcast.plans.modeling`).
+    ``model`` is a :class:`LinearModel`, a :class:`~nowcast.plans.python_models.PythonModel` or a
+    fitted Spark ML model whose ``transform`` writes a ``prediction`` column (see
+    :mod:`nowcast.plans.modeling`).
     """
-    if isinstance(model, LinearModel):
+    if isinstance(model, (LinearModel, PythonModel)):
         unknown = [name for name in model.features if name not in features.columns]
         if unknown:
             raise ValueError(f"model {model.name!r} needs columns that the features lack: {', '.join(unknown)}")

@@ -7,8 +7,9 @@ tagged with its batch id; a reader keeps each key's row from the newest batch. R
 batch after a failure appends identical rows under the same id, which the reader collapses, so
 a restart neither loses nor double-counts rows, and nothing is ever rewritten or deleted.
 
-* :func:`daily_rollup` keeps the allow-listed daily rollup current; late rows update their
-  own date however late they arrive (no watermark, one state row per date).
+* :func:`daily_rollup` keeps counts per date, label and number of sessions, from which the
+  allow-listed daily rollup is read; a row updates one small count of its own date however late it
+  arrives (no watermark).
 * :func:`running_month_totals` keeps per-label daily sums in state; the running sums are
   computed when the table is read, so a late row moves every later date of its month.
 * :func:`monthly_cutoff_rollup` appends each batch's own on-time sums and late-row counts, which
@@ -22,10 +23,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from nowcast.functions.calendar import month_key, start_of_next_month
-from nowcast.functions.metrics import sum_or_zero, truncate_metric
+from nowcast.functions.metrics import METRICS, sum_or_zero, truncate_metric
+from nowcast.operators.aggregates import rollup_of_values, session_values
 from nowcast.operators.windows import running_sum
 
 PARTITION = "year_month"
@@ -34,9 +36,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields])
 
 
-DAILY_ROLLUP_SCHEMA = _schema(
-    ("date", DateType()), ("year_month", IntegerType()), ("users", LongType()), ("sessions", LongType()),
-    ("sessions_median", DoubleType()), ("pageviews", LongType()), ("origins", LongType()),
+SESSION_VALUES_SCHEMA = _schema(
+    ("date", DateType()), ("year_month", IntegerType()), ("origin", StringType()), ("sessions", LongType()),
+    ("users", LongType()), ("pageviews", LongType()), ("rows", LongType()),
 )
 DAILY_SUMS_SCHEMA = _schema(
     ("origin", StringType()), ("year_month", IntegerType()), ("date", DateType()), ("users", LongType()),
@@ -91,32 +93,27 @@ def _start(
     )
 
 
-def daily_rollup(
-    rows: DataFrame, allowed: Iterable[str], result_path: str, checkpoint: str, label: str = "origin"
-) -> StreamingQuery:
-    """Keep one row per date over allow-listed labels current: summed whole-number metrics,
-    exact median sessions and distinct labels. Returns the running query."""
-    kept = rows.where(F.col(label).isin(list(allowed))).select(
-        "date",
-        label,
-        truncate_metric("users").alias("users"),
-        truncate_metric("sessions").alias("sessions"),
-        truncate_metric("pageviews").alias("pageviews"),
+def daily_rollup(rows: DataFrame, allowed: Iterable[str], result_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep what a daily rollup over allow-listed labels needs current, one state row per date,
+    label and number of sessions; read the rollup with :func:`daily_rollup_result`."""
+    kept = rows.where(F.col("origin").isin(list(allowed))).select(
+        "date", "origin", *[truncate_metric(m).alias(m) for m in METRICS]
     )
-    agg = kept.groupBy("date").agg(
-        sum_or_zero("users").alias("users"),
-        sum_or_zero("sessions").alias("sessions"),
-        F.median("sessions").cast("double").alias("sessions_median"),
-        sum_or_zero("pageviews").alias("pageviews"),
-        F.size(F.collect_set(label)).cast("long").alias("origins"),
-    ).withColumn(PARTITION, month_key("date"))
-    spark = rows.sparkSession
-    ensure_table(spark, result_path, DAILY_ROLLUP_SCHEMA)
+    values = session_values(kept, []).withColumn(PARTITION, month_key("date"))
+    ensure_table(rows.sparkSession, result_path, SESSION_VALUES_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, result_path, DAILY_ROLLUP_SCHEMA, batch_id)
+        append_batch(batch, result_path, SESSION_VALUES_SCHEMA, batch_id)
 
-    return _start(agg, checkpoint, sink, "daily_rollup")
+    return _start(values, checkpoint, sink, "daily_rollup")
+
+
+def daily_rollup_result(spark: SparkSession, path: str) -> DataFrame:
+    """One row per date: summed metrics, exact median sessions and distinct labels."""
+    values = read_table(spark, path, SESSION_VALUES_SCHEMA, ["date", "origin", "sessions"])
+    return rollup_of_values(values, []).select(
+        "date", PARTITION, "users", "sessions", "sessions_median", "pageviews", "origins"
+    )
 
 
 def running_totals_result(spark: SparkSession, path: str) -> DataFrame:

@@ -116,6 +116,15 @@ def test_live_run_golden_results(golden):
     assert [(r.ukey, r.value, r.created_at) for r in month.collect()] == [(202303, 205, "2023-03-09 06:00:00")]
 
 
+def test_live_run_adds_to_the_running_months_figure_if_that_is_the_newest(spark, golden):
+    daily, mtd, monthly = golden
+    running = monthly.union(traffic(spark, [(D(2023, 3, 1), "A", 90)]))
+    model = scoring.LinearModel("golden", 5.0, ())
+    month, _ = publish.run(daily, mtd, running, model, as_of=D(2023, 3, 9), run_ts="2023-03-09 06:00:00",
+                           source_name="a", allowed=["A"], value_column="value")
+    assert [(r.ukey, r.value) for r in month.collect()] == [(202303, 95)]
+
+
 def test_run_on_the_first_of_a_month_is_empty(golden):
     daily, mtd, monthly = golden
     model = scoring.LinearModel("golden", 0.0, (("users", 1.0),))

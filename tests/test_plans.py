@@ -38,7 +38,7 @@ def test_feature_table_scans_each_raw_table_once(spark, sf_dir):
 
 def test_rolling_block_is_one_window_shuffle(spark, sf_dir):
     plan = plan_text(series.rolling_features(spark, sf_dir))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the rollup, then the window
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3  # values counted, the rollup, the window
     assert plan.count("Window [") == 1
 
 

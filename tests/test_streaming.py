@@ -46,7 +46,7 @@ def test_streams_survive_restarts(spark, smoke_dir, tmp_path):
     run_all()
     run_all()  # nothing new: a restart must not count anything twice
 
-    daily = rollups.read_table(spark, f"{out}/daily", rollups.DAILY_ROLLUP_SCHEMA, ["date"])
+    daily = rollups.daily_rollup_result(spark, f"{out}/daily")
     assert_same_rows(daily.toPandas(), batch_rollups.daily_rollup(spark, smoke_dir).toPandas())
     running = rollups.running_totals_result(spark, f"{out}/running").select(
         "origin", "date", "cum_sum_users", "cum_sum_sessions"
