@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -324,3 +325,48 @@ def test_rows_without_an_id_are_handled(spark, tmp_path):
 
     vectors = spark.createDataFrame([(None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.01], 1)], "vec_id long, embedding array<float>, label int")
     assert {tuple(row) for row in embeddings.near_duplicates(vectors).collect()} == {(None, 0, None, True), (3, 1, 3, True), (4, 1, 3, False)}
+
+
+BODY = [f"Paragraph {i} tells a part of the story, in a sentence or two." for i in range(8)]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in BODY)
+
+
+@pytest.mark.parametrize("page", [
+    "<form id='aspnetForm'>{}</form>", "<div class='layout with-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>",
+    "<div class='sidebar'><nav>Menu</nav>{}</div><footer>Imprint</footer>", "<article><nav>{}</article>", "<article>{}",
+    "<article><ul class='menu'><li>Home{}</article>".replace("Home", ""), "<div><article><a href='/'>Read more</a></article>{}</div>",
+])
+def test_no_element_or_name_around_an_article_costs_its_text(page):
+    assert html_text.main_text(f"<body>{page.format(PARAGRAPHS)}</body>") in ("\n\n".join(BODY), "\n\n".join(["Read more", *BODY]), "\n\n".join(["Menu", *BODY]))
+
+
+@pytest.mark.parametrize("name", ["post-comments", "user-comments", "ad-300x250", "ad", "share-buttons", "comments_list"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_clutter_is_told_by_the_telling_word_of_its_name(name, element):
+    page = f"<{element}>{PARAGRAPHS}<div class='x {name}'><p>Great, thanks for sharing this!</p></div></{element}>"
+    assert html_text.main_text(page) == "\n\n".join(BODY)
+
+
+def test_short_lines_of_an_article_are_kept_wherever_clutter_stands():
+    page = f"<article><div><h1>Title</h1></div><div class='ad'>Buy!</div><div>{PARAGRAPHS}</div><div><div class='ad'>x</div></div><b>End</b></article>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", *BODY, "End"])
+
+
+def test_a_long_footer_beside_a_tiny_article_is_left_out():
+    clutter = f"<div class='cookie-notice'>{PARAGRAPHS}</div><footer>{PARAGRAPHS}</footer>"
+    assert html_text.main_text(f"<nav>Menu</nav><article><p>Hi.</p></article>{clutter}") == "Hi."
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    for part in ("a <b c ", "a <! ", "<b '", '<b "x', "<script></", "<ul class=ad>", "</x", "<p class=ad><div>"):
+        start = time.process_time()
+        html_text.main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 10, part
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, None, None, 5), (1, "u", "", 5), (None, "u", "<p>One &amp; two", 5), (2, "u", "no markup", 5), (2, "u", "no markup", 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = sorted(map(tuple, html_text.extract(pages).collect()), key=str)
+    assert found == sorted([(1, None, ""), (1, "u", ""), (None, "u", "One & two"), (2, "u", "no markup"), (2, "u", "no markup")], key=str)
+    assert html_text.extract(pages.limit(0)).count() == 0
