@@ -1,8 +1,8 @@
 """Find credentials in text: fixed patterns plus formats learned as probabilistic automata.
 
 Labelled credentials of one format form a prefix tree; states whose next characters are
-statistically alike are merged (ALERGIA) into a small probabilistic automaton. Every
-candidate token of a text is then scored by its likelihood under each format.
+statistically alike are merged (ALERGIA) into a small probabilistic automaton. Every place of a text
+where a format can begin, also inside a longer run of characters, is then scored by its likelihood.
 
 Defined results: a null text counts as an empty one and has no spans; repeated rows give
 repeated rows; an empty table gives an empty result; other columns stay untouched.
@@ -13,8 +13,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,26 +28,32 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-CANDIDATE = re.compile(r"[A-Za-z0-9_.-]{16,}")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Published credential formats: fixed start, characters that follow, and the least and most of them.
+URL_SAFE = DIGITS + LOWER + UPPER + "_-"
+#: Published credential formats as parts: a fixed text, the characters that follow, and the least and
+#: most of them. Longer ones of the same build are recognised too, since like states are merged.
 PUBLISHED = {
-    "github": ("ghp_", DIGITS + LOWER + UPPER, 36, 40),
-    "gitlab": ("glpat-", DIGITS + LOWER + UPPER + "_-", 20, 50),
-    "google": ("AIza", DIGITS + LOWER + UPPER + "_-", 35, 39),
-    "npm": ("npm_", DIGITS + LOWER + UPPER, 36, 40),
-    "slack": ("xoxb-", DIGITS + LOWER + UPPER + "-", 40, 72),
-    "stripe": ("sk_live_", DIGITS + LOWER + UPPER, 24, 99),
+    "github": [("ghp_", DIGITS + LOWER + UPPER, 36, 40)],
+    "gitlab": [("glpat-", URL_SAFE, 20, 50)],
+    "google": [("AIza", URL_SAFE, 35, 39)],
+    "npm": [("npm_", DIGITS + LOWER + UPPER, 36, 40)],
+    "slack": [("xoxb-", DIGITS + LOWER + UPPER + "-", 40, 72)],
+    "stripe": [("sk_live_", DIGITS + LOWER + UPPER, 24, 99)],
+    "web_token": [("eyJ", URL_SAFE, 15, 40), (".eyJ", URL_SAFE, 15, 60), (".", URL_SAFE, 40, 90)],
 }
+#: Characters of the shortest credential that is told by its likelihood.
+LEAST_LENGTH = 16
+#: A private key between its marks: the marks alone tell it, whatever stands between.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----[^-]*+(?:-(?!----)[^-]*+)*+-----END \1-----")
 
 
 def labelled_examples(per_format: int = 400, seed: int = 7) -> list[tuple[str, str]]:
     """Labelled credentials drawn at random from the published formats; none is a real one."""
     draw = random.Random(seed)
     return [
-        (name, start + "".join(draw.choices(characters, k=draw.randint(least, most))))
-        for name, (start, characters, least, most) in PUBLISHED.items() for _ in range(per_format)
+        (name, "".join(start + "".join(draw.choices(characters, k=draw.randint(least, most))) for start, characters, least, most in parts))
+        for name, parts in PUBLISHED.items() for _ in range(per_format)
     ]
 
 
@@ -81,8 +89,12 @@ class Automaton:
             self._uses[state][END] += 1
         self._merge_states()
         scores = [self.score(value) for value in examples]
-        spread = max(scores) - min(scores)
-        self.threshold = min(scores) - spread / 2
+        self.threshold = 2 * min(scores) - max(scores)
+        self.prefix = ""
+        state = 0
+        while len(self._next[state]) == 1 and END not in self._uses[state]:
+            ((char, state),) = self._next[state].items()
+            self.prefix += char
 
     def _alike(self, a: int, b: int) -> bool:
         """True unless some next character's frequency differs by more than chance allows."""
@@ -144,6 +156,23 @@ class Automaton:
         return (total + math.log(ends / self._seen[state])) / (len(value) + 1) if ends else -math.inf
 
 
+    def longest(self, text: str, start: int) -> int:
+        """End of the longest credential of this format that begins at a place of a text, or ``start``.
+
+        It never ends between two letters or digits.
+        """
+        state, total, best, at = 0, 0.0, start, start
+        while at < len(text) and text[at] in self._next[state]:
+            total += math.log(self._uses[state][text[at]] / self._seen[state])
+            state = self._next[state][text[at]]
+            at += 1
+            ends = self._uses[state].get(END, 0)
+            if ends and at - start >= LEAST_LENGTH and not text[at : at + 1].isalnum():
+                if (total + math.log(ends / self._seen[state])) / (at - start + 1) >= self.threshold:
+                    best = at
+        return best
+
+
 def learn_formats(labelled: Iterable[tuple[str, str]]) -> dict[str, Automaton]:
     """One automaton for each format named in (format, credential) pairs."""
     values = defaultdict(list)
@@ -155,23 +184,33 @@ def learn_formats(labelled: Iterable[tuple[str, str]]) -> dict[str, Automaton]:
 def find_spans(text: str, formats: dict[str, Automaton]) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every credential, by start, then by kind; ends are exclusive.
 
-    Learned formats add tokens that no fixed pattern touches.
+    Learned formats and key blocks add credentials that no fixed pattern touches.
     """
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in pattern.finditer(text) if len(match[group]) >= least
     ]
-    base = list(spans)
-    for match in CANDIDATE.finditer(text):
-        # A final "-" or "." can belong to the credential or to the sentence: the longest fit counts.
-        values = dict.fromkeys([match[0], match[0].rstrip("."), match[0].rstrip(".-")])
-        fits = ((name, value) for value in values for name, automaton in formats.items() if automaton.score(value) >= automaton.threshold)
-        name, value = next(fits, (None, ""))
-        start, end = match.start(), match.start() + len(value)
-        if name and not any(s < end and start < e for _, s, e in base):
+    found = [("private_key", *match.span()) for match in KEY_BLOCK.finditer(text)] if "-----BEGIN " in text else []
+    for name, automaton in formats.items():
+        # A format without a fixed start can begin wherever letters or digits do.
+        begin, at = re.compile(re.escape(automaton.prefix) or r"(?<![^\W_])(?=[^\W_])"), 0
+        while match := begin.search(text, at):
+            end = automaton.longest(text, match.start())
+            if end > match.start():
+                found.append((name, match.start(), end))
+            at = max(end, match.end(), match.start() + 1)
+    # In order of their place, each is kept if nothing kept before touches it.
+    taken = sorted((start, end) for _, start, end in spans)
+    begins = [start for start, _ in taken]
+    reach = list(accumulate((end for _, end in taken), max))
+    last = 0
+    for name, start, end in sorted(found, key=lambda span: (span[1], -span[2])):
+        before = bisect_left(begins, end)
+        if start >= last and not (before and reach[before - 1] > start):
             spans.append((name, start, end))
-    order = [*PATTERNS, *formats]
+            last = end
+    order = [*PATTERNS, "private_key", *formats]
     return sorted(spans, key=lambda span: (span[1], order.index(span[0])))
 
 

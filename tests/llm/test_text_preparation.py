@@ -132,6 +132,40 @@ def test_credentials_of_any_usual_length_are_found_whole():
                 assert secrets.find_spans(f"see {value}{after}", formats) == [(name, 4, 4 + len(value))]
 
 
+def test_credentials_inside_longer_runs_are_found_at_their_exact_place():
+    formats = secrets.learn_formats(secrets.labelled_examples())
+    token = "ghp_aZ3kQ9xW7bT1mR5vY8nC2pL6aZ3kQ9xW7bT1"  # made up, like all below
+    for before, after in (("", ".Next sentence"), ("", "...and"), ("key_", ""), ("file-", "-old"), ("é", "é"), ("ghp_ghp_", "_x")):
+        start = len(before)
+        text = before + token + after
+        expected = [] if after == "é" else [("github", start, start + len(token))]
+        assert secrets.find_spans(text, formats) == expected, text
+    url_safe = "".join(random.Random(2).choices(secrets.URL_SAFE, k=2000))
+    for size in (60, 300, 1500):
+        web_token = f"eyJ{url_safe[:30]}.eyJ{url_safe[:size]}.{url_safe[-43:-1]}a"
+        assert secrets.find_spans(f"Bearer {web_token}, ok", formats) == [("web_token", 7, 7 + len(web_token))]
+    block = "-----BEGIN RSA PRIVATE KEY-----\nMIIabc+/\n-x-\n-----END RSA PRIVATE KEY-----"
+    assert secrets.find_spans(f"a {block} b -----BEGIN PRIVATE KEY----- open", formats) == [("private_key", 2, 2 + len(block))]
+
+
+def test_fixed_patterns_match_a_plain_search(spark, tmp_path):
+    """Counts and digest of made-up texts, worked out with independent patterns."""
+    parts = ["password", "API_KEY", "apikey", "token", "Secret", '"', "'", " ", ":", "=", "AKIA", "QX7", "0123456789abcdef", "ab12", "ABCDEFGH", ".", "é", "\n", "zz"]
+    texts = [None, "", *["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(400)]]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row in secrets.document_secrets(spark, str(tmp_path)).collect():
+        text, expected = texts[row.doc_id] or "", []
+        for match in re.finditer(r"""(?:[pP][aA][sS][sS][wW](?:[oO][rR])?[dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([\w+/.=-]+)""", text, re.A):
+            expected += [(match.start(), 0, match.end())] if len(match[1]) >= 12 else []
+        expected += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]*", text) if m.end() - m.start() >= 18]
+        expected += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 16]
+        kinds = ["assign", "access", "hex"]
+        listed = ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end in sorted(expected))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(k == kind for _, k, _ in expected) for kind in range(3)]
+
+
 def test_secret_spans_and_redaction(docs, no_docs):
     found = by_id(docs.select("doc_id", secrets.secret_spans(F.col("text")).alias("spans")))
     text = TEXTS_IN[9]
