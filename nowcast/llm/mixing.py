@@ -12,7 +12,10 @@ rated alike; an empty table gives an empty result; other columns stay untouched.
 
 from __future__ import annotations
 
+import logging
 import math
+import uuid
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -29,9 +32,12 @@ LABELLED_ROWS = 5000
 #: Words kept for each domain as its signs.
 SIGNS = 40
 #: Gradient steps at most; fitting ends earlier once the targets are met to ``TOLERANCE`` of all
-#: tokens, or when a step no longer brings them a fiftieth closer.
+#: tokens, or when a step no longer brings them a fiftieth closer and a smaller mix wouldn't either.
 STEPS = 30
 TOLERANCE = 1e-3
+REPORTED_MISS = 0.01
+
+LOG = logging.getLogger(__name__)
 
 
 def label_domain() -> Column:
@@ -147,13 +153,16 @@ def _rate(steps: list[np.ndarray], most: float) -> Column:
     return F.aggregate(taken, rate, move)
 
 
-def fit_rates(scored: DataFrame, most: float = math.inf, total: float | None = None) -> Column:
-    """Rate column over ``tokens`` and ``posteriors`` whose expected domain totals match TARGETS.
+def fit_rates(
+    scored: DataFrame, most: float = math.inf, total: float | None = None, targets: Mapping[str, float] = TARGETS
+) -> Column:
+    """Rate column over ``tokens`` and ``posteriors`` whose expected domain totals match the targets.
 
     A rate says how often a document is used. ``total`` is the size of the mix in tokens, by
     default that of the input, or, if no document may repeat, what its scarcest domain allows.
     Gradients are scaled by the domains' token covariance, so few steps are needed. Each step
-    reads ``scored`` again, so it should be a checkpoint or a written table.
+    reads ``scored`` again, so it should be a checkpoint or a written table. Shares that miss their
+    targets by more than ``REPORTED_MISS`` are logged as a warning.
     """
     domains = range(len(TARGETS))
     p = [F.col("posteriors")[k] for k in domains]
@@ -161,32 +170,47 @@ def fit_rates(scored: DataFrame, most: float = math.inf, total: float | None = N
     if row[0] is None:
         return F.lit(1.0)
     have, spread = np.array(row[: len(TARGETS)]), np.array(row[len(TARGETS) :]).reshape(len(TARGETS), -1)
-    shares = np.array(list(TARGETS.values()))
+    shares = np.array([targets.get(name, 0.0) for name in TARGETS])
     if total is None:
-        total = have.sum() if most == math.inf else have[0] / shares[0]
-    wanted = np.minimum(total * shares, have * most if most < math.inf else np.inf)
+        total = have.sum() if most == math.inf else most * min(have[k] / shares[k] for k in domains if shares[k] > 0)
+    wanted = total * shares
     scale = np.linalg.pinv(spread + np.eye(len(TARGETS)) * 1e-9 * max(have.sum(), 1))
     steps: list[np.ndarray] = []
     before = math.inf
     for _ in range(STEPS):
         surplus = have - wanted
         distance = float(np.linalg.norm(surplus))
-        if distance <= TOLERANCE * max(total, 1) or distance > 0.98 * before:
+        if distance <= TOLERANCE * max(total, 1):
             break
+        if distance > 0.98 * before:
+            # A domain that can't fill its part also lost what it had in documents left out: mix less.
+            filled = min(have[k] / wanted[k] for k in domains if wanted[k] > 0)
+            if most == math.inf or filled > 1 - REPORTED_MISS:
+                break
+            total, distance = total * filled, math.inf
+            wanted = total * shares
+            surplus = have - wanted
         before = distance
         steps.append(scale @ surplus)
         have = np.array(scored.select("*", _rate(steps, most).alias("rate")).agg(*[F.sum(F.col("rate") * F.col("tokens") * p[k]) for k in domains]).first())
+    reached = have / max(have.sum(), 1e-9)
+    if np.abs(reached - shares).max() > REPORTED_MISS:
+        LOG.warning("the mix has shares %s instead of %s", dict(zip(TARGETS, reached.round(3).tolist())), dict(targets))
     return _rate(steps, most)
 
 
-def choose(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents drawn by their rates, none repeated; a document's draw follows from its id."""
+def choose(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+    """Documents drawn by their rates, none repeated; a document's draw follows from its id.
+
+    The mix is as large as its scarcest domain allows, so a target should not ask for more of a
+    domain than the documents hold.
+    """
     packed = docs.select(F.struct("*").alias("row"), "text")
     classifier = DomainClassifier(docs, labels)
     # Counting here also keeps the optimiser from repeating the scores inside the filter.
-    scored = classifier.score(packed).observe("scored_documents", F.count("*").alias("rows"))
+    scored = classifier.score(packed).observe(f"scored_documents_{uuid.uuid4().hex}", F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("row.doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    rate = fit_rates(reliable_checkpoint(scored.select("tokens", "posteriors")), most=1.0)
+    rate = fit_rates(reliable_checkpoint(scored.select("tokens", "posteriors")), most=1.0, targets=targets)
     return scored.where(drawn < rate).select("row.*")
 
 
