@@ -14,6 +14,10 @@ from nowcast.llm import mixing, packing, quality, secrets, simhash
 from nowcast.session import scratch_path
 
 
+#: Shares of all tokens that the mixed documents have.
+MIX = {"clean": 0.95, "toxic": 0.05}
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no rule of the base and current policies rejects."""
     return quality.keep(docs, ["base", "v1"])
@@ -30,8 +34,11 @@ def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn so that domains near their target shares; none is repeated."""
-    return mixing.choose(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    """Documents drawn so that domains reach their target shares; none is repeated.
+
+    The quality rules have left next to no poor documents, so the mix has no share for them.
+    """
+    return mixing.choose(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), MIX)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
