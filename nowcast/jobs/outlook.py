@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nowcast.jobs import settings
@@ -13,7 +13,7 @@ from nowcast.operators.aggregates import monthly_total
 from nowcast.operators.windows import first_n_per_month
 from nowcast.plans import backfill as past_runs
 from nowcast.plans import features as plan
-from nowcast.plans.scoring import load_linear_model, score
+from nowcast.plans.scoring import first_n_mean, load_linear_model, scale_prediction, score
 from nowcast.sources.tables import TRAFFIC_TABLES, read_table
 
 
@@ -69,6 +69,10 @@ def _estimates(spark: SparkSession, data_dir: str, keys: list[str], allowed) ->
     return scored, totals.select(*keys, "year_month", F.col("users_total").alias("actual_users"))
 
 
+def _running_month() -> int:
+    return settings.AS_OF.year * 100 + settings.AS_OF.month
+
+
 def audience_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month estimate of every stored label beside last month's total and the actual one.
 
@@ -101,9 +105,8 @@ def published_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     Only closed months with a known total above zero count.
     """
     scored, totals = _estimates(spark, data_dir, [], settings.LIVE_ALLOW_LIST)
-    running = settings.AS_OF.year * 100 + settings.AS_OF.month
     known = scored.join(totals, "year_month").where(
-        (F.col("year_month") < running) & F.col("estimate").isNotNull() & (F.col("actual_users") > 0)
+        (F.col("year_month") < _running_month()) & F.col("estimate").isNotNull() & (F.col("actual_users") > 0)
     )
     error = F.col("estimate") - F.col("actual_users")
     return known.groupBy(F.dayofmonth("date").alias("day_of_month")).agg(
@@ -124,6 +127,110 @@ FROM e GROUP BY 1
 """
 
 
+def estimate_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's month estimate with the range that past estimates of the same day of the month suggest.
+
+    The range runs from the 10% to the 90% quantile of how the actual totals of earlier months compared
+    with their estimates, so it never knows the month it is for.
+    """
+    scored, totals = _estimates(spark, data_dir, ["origin"], None)
+    days = scored.join(totals, ["origin", "year_month"], "left")
+    ratio = F.when((F.col("actual_users") > 0) & (F.col("estimate") > 0), F.col("actual_users") / F.col("estimate"))
+    # One row per month at most, so a frame is as long as the history.
+    earlier = Window.partitionBy("origin", F.dayofmonth("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.withColumn("ratio", ratio).withColumns({
+        "past": F.count("ratio").over(earlier), **{f"q{q}": F.percentile("ratio", q / 100).over(earlier) for q in (10, 90)},
+    })
+    usable = (F.col("past") >= settings.LEAST_PAST_MONTHS) & (F.col("estimate") > 0)
+    ranged = known.withColumns({"low": F.when(usable, F.col("estimate") * F.col("q10")), "high": F.when(usable, F.col("estimate") * F.col("q90"))})
+    inside = F.when(F.col("year_month") < _running_month(), F.col("actual_users").between(F.col("low"), F.col("high")))
+    return ranged.select("origin", "date", "estimate", "past", "low", "high", "actual_users", inside.alias("inside"))
+
+
+ESTIMATE_RANGE_SQL = f"""
+WITH {_LABEL_INPUTS},
+e AS (
+  SELECT sc.origin, sc.date, sc.year_month, users_d1 + prediction AS estimate, users_total AS actual_users
+  FROM sc LEFT JOIN mt ON mt.origin = sc.origin AND mt.year_month = sc.year_month),
+r AS (SELECT *, CASE WHEN actual_users > 0 AND estimate > 0 THEN actual_users / estimate END AS ratio FROM e),
+q AS (
+  SELECT *, count(ratio) OVER w AS past, quantile_cont(ratio, 0.1) OVER w AS q10, quantile_cont(ratio, 0.9) OVER w AS q90
+  FROM r WINDOW w AS (PARTITION BY origin, day(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+b AS (
+  SELECT *, CASE WHEN past >= 5 AND estimate > 0 THEN estimate * q10 END AS low,
+         CASE WHEN past >= 5 AND estimate > 0 THEN estimate * q90 END AS high FROM q)
+SELECT origin, date, estimate, past, low, high, actual_users,
+       CASE WHEN year_month < 202409 THEN actual_users BETWEEN low AND high END AS inside
+FROM b
+"""
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of both saved models and of repeating last month, for every label over the same closed months."""
+    closed = audience_outlook(spark, data_dir).where(
+        (F.col("year_month") < _running_month()) & F.col("last_month_users").isNotNull() & (F.col("actual_users") > 0)
+    )
+    model = load_linear_model(read_table(spark, data_dir, "model_terms"), settings.BASIC_MODEL)
+    daily, _, monthly = (read_table(spark, data_dir, name) for name in TRAFFIC_TABLES)
+    scored = score(plan.feature_table_basic(daily, monthly, keys=["origin"]), model)
+    older = first_n_mean(scale_prediction(scored, settings.OLDER_VARIANT_SCALE, output="figure"), ["origin"], "figure", settings.FIRST_DAYS)
+    estimates = closed.join(older, ["origin", "year_month"], "left").select("origin", "actual_users", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.col(value).alias("value"))
+        for name, value in ((settings.LIVE_MODEL, "predicted_users"), ("last_month", "last_month_users"), (settings.BASIC_MODEL, "first_n_mean"))
+    ])))
+    error = F.abs(F.col("value") - F.col("actual_users"))
+    errors = estimates.groupBy("origin", "model").agg(
+        F.count("*").alias("months"), F.avg(error).alias("mean_abs_error"), F.avg(error / F.col("actual_users")).alias("mean_abs_share")
+    )
+    return errors.withColumn("place", F.rank().over(Window.partitionBy("origin").orderBy("mean_abs_error")))
+
+
+def _older_model_sql() -> str:
+    """The older model's prediction from table ``g``, whatever features it names."""
+    names = ("users_d1", "users_d2", "users_d3", "delta_d1_d2", "delta_d2_d3", "r_delta_d1_d2", "r_delta_d2_d3", "frac_of_month",
+             "weekday", "month", "days_end_month", "users", "users_cv_window7d", "users_cv_window3d", "users_median_window7d")
+    weight = "(SELECT COALESCE(SUM(weight), 0) FROM model_terms WHERE model_name = 'basic_v1' AND feature {})"
+    return " + ".join([weight.format("IS NULL"), *(f"COALESCE({name}, 0) * {weight.format(f"= '{name}'")}" for name in names)])
+
+
+COMPARE_MODELS_SQL = f"""
+WITH {_LABEL_INPUTS},
+m AS (
+  SELECT origin, year_month, max(users_d1) AS last_month_users, CAST(trunc(avg(users_d1 + prediction)) AS BIGINT) AS predicted_users
+  FROM sc WHERE place <= 7 GROUP BY ALL),
+o AS (
+  SELECT m.*, mt.users_total AS actual_users FROM m JOIN mt USING (origin, year_month)
+  WHERE year_month < 202409 AND last_month_users IS NOT NULL AND mt.users_total > 0),
+lagged AS (
+  SELECT s.*, a.users_total AS users_d1, b.users_total AS users_d2, c.users_total AS users_d3, row_number() OVER w AS place,
+         CASE WHEN count(*) OVER w7 = 7 THEN stddev_samp(s.users) OVER w7 / NULLIF(avg(s.users) OVER w7, 0) END AS users_cv_window7d,
+         CASE WHEN count(*) OVER w3 = 3 THEN stddev_samp(s.users) OVER w3 / NULLIF(avg(s.users) OVER w3, 0) END AS users_cv_window3d,
+         CASE WHEN count(*) OVER w7 = 7 THEN median(s.users) OVER w7 END AS users_median_window7d
+  FROM (SELECT *, date_trunc('month', date) AS start FROM s) s
+  LEFT JOIN mt a ON a.origin = s.origin AND a.year_month = CAST(strftime(start - INTERVAL 1 MONTH, '%Y%m') AS INTEGER)
+  LEFT JOIN mt b ON b.origin = s.origin AND b.year_month = CAST(strftime(start - INTERVAL 2 MONTH, '%Y%m') AS INTEGER)
+  LEFT JOIN mt c ON c.origin = s.origin AND c.year_month = CAST(strftime(start - INTERVAL 3 MONTH, '%Y%m') AS INTEGER)
+  WINDOW w AS (PARTITION BY s.origin, s.year_month ORDER BY s.date),
+         w7 AS (PARTITION BY s.origin, s.year_month ORDER BY s.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w3 AS (PARTITION BY s.origin, s.year_month ORDER BY s.date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+g AS (
+  SELECT *, users_d1 - users_d2 AS delta_d1_d2, users_d2 - users_d3 AS delta_d2_d3, users_d1 / NULLIF(users_d2, 0) AS r_delta_d1_d2,
+         users_d2 / NULLIF(users_d3, 0) AS r_delta_d2_d3, round(day(date) / day(last_day(date + INTERVAL 1 DAY)), 2) AS frac_of_month,
+         isodow(date) - 1 AS weekday, month(date) AS month, day(last_day(date)) - day(date) AS days_end_month
+  FROM lagged),
+old AS (
+  SELECT origin, year_month, CAST(trunc(avg(0.5 * ({_older_model_sql()}))) AS BIGINT) AS value FROM g WHERE place <= 7 GROUP BY ALL),
+x AS (
+  SELECT origin, 'delta_live' AS model, predicted_users AS value, actual_users FROM o
+  UNION ALL SELECT origin, 'last_month', last_month_users, actual_users FROM o
+  UNION ALL SELECT origin, 'basic_v1', old.value, actual_users FROM o JOIN old USING (origin, year_month)),
+r AS (
+  SELECT origin, model, count(*) AS months, avg(abs(value - actual_users)) AS mean_abs_error,
+         avg(abs(value - actual_users) / actual_users) AS mean_abs_share FROM x GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY origin ORDER BY mean_abs_error) AS INTEGER) AS place FROM r
+"""
+
+
 def backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live run repeated for every past run date, and how far each figure drifted from the
     one finally published."""

@@ -41,6 +41,9 @@ FIRST_DAYS = 7
 HOLDOUT_START = 202401
 HOLDOUT_END = 202408
 
+# Earlier months that a day's estimate needs before a range is drawn from their errors.
+LEAST_PAST_MONTHS = 5
+
 # The first past run date that a backfill repeats; it ends the day before ``AS_OF``.
 BACKFILL_START = dt.date(2023, 1, 1)
 # The hour of the day at which a run reads its inputs.

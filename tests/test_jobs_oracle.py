@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duckdb_result
-from nowcast.jobs import audits, cleaning, features, outlook, publishing, rollups, series
+from nowcast.jobs import audits, cleaning, features, outlook, publishing, repairs, rollups, series
 
 CASES = [
     (cleaning.origin_filter_ci, cleaning.ORIGIN_FILTER_CI_SQL),
@@ -66,6 +66,12 @@ CASES = [
     (outlook.audience_outlook, outlook.AUDIENCE_OUTLOOK_SQL),
     (outlook.published_accuracy, outlook.PUBLISHED_ACCURACY_SQL),
     (outlook.backfill_publish, outlook.BACKFILL_PUBLISH_SQL),
+    (outlook.estimate_range, outlook.ESTIMATE_RANGE_SQL),
+    (outlook.compare_models, outlook.COMPARE_MODELS_SQL),
+    (repairs.repair_origin_labels, repairs.REPAIR_ORIGIN_LABELS_SQL),
+    (repairs.vet_inputs, repairs.VET_INPUTS_SQL),
+    (repairs.fill_month_to_date, repairs.FILL_MONTH_TO_DATE_SQL),
+    (repairs.month_change_drivers, repairs.MONTH_CHANGE_DRIVERS_SQL),
 ]
 
 
