@@ -3,11 +3,13 @@
 Phrases are counted by dynamic itemset counting. Texts are coded once into shards, which are then
 scanned in a cycle. A phrase joins in at the first shard after both its parts (all words but the
 last, all but the first) have been counted often enough, so several lengths are counted in the
-same scan, and it leaves after one full cycle, when its count is exact.
+same scan, and it leaves after one full cycle.
 
-Which phrases are often enough is told to the tasks through a table of fixed size, indexed by a
-phrase's hash. Two phrases that share a place only cause needless counting: a place, once set, never
-changes, so all shards agree on the cycle of each phrase. Counts themselves are kept by the text.
+Scans count short hash keys, which are far smaller than texts. Which phrases are often enough is told
+to the tasks through a table of fixed size, with a place for each key's leading bits. Phrases that
+share a key or a place only cause needless counting: a place, once set, never changes, so all shards
+agree on the cycle of each phrase, and none is missed. A last scan counts the phrases found by their
+texts, which makes the result exact.
 
 Defined results: a null text counts as an empty one; a null language is ``und``; repeated rows count
 as often as they occur; an empty table gives an empty result; other columns are ignored.
@@ -17,7 +19,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,16 +27,18 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nowcast.session import scratch_path
+from nowcast.session import reliable_checkpoint, scratch_path
 
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 #: Parts of the texts that one cycle scans one after another.
-SHARDS = 3
+SHARDS = 2
 #: Words that one block of coded text holds; a single longer text makes a longer block.
-BLOCK_WORDS = 1 << 21
-#: Places in the table of phrases counted often enough (a power of two; one byte each).
+BLOCK_WORDS = 1 << 18
+#: Bits of a phrase's hash key, and places in the table of phrases counted often enough (a power of
+#: two; one byte each). More places save needless counting in very large corpora.
+KEY_BITS = 40
 PLACES = 1 << 22
 NEVER = 255
 
@@ -65,8 +68,8 @@ def coded_blocks(docs: DataFrame, text_col: str, lang_col: str, shards: int) ->
             rows = []
             for lang, (words, parts) in open_blocks.items():
                 codes = np.concatenate(parts)
-                texts = [word.decode("utf-8", "surrogatepass") for word in words]
-                rows.append(((task + made + len(rows)) % shards, lang, texts, codes.tobytes(), int((codes != END).sum())))
+                # No word holds a line feed, except for the mark of a piece's end, which comes second.
+                rows.append(((task + made + len(rows)) % shards, lang, b"\n".join(list(words)[END + 1 :]), codes.tobytes(), int((codes != END).sum())))
             open_blocks.clear()
             return pd.DataFrame(rows, columns=["shard", "lang", "words", "codes", "n"])
 
@@ -86,11 +89,7 @@ def coded_blocks(docs: DataFrame, text_col: str, lang_col: str, shards: int) ->
         yield blocks()
 
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(code, "shard int, lang string, words array<string>, codes binary, n long")
-
-
-def _places(hashes: np.ndarray, places: int) -> np.ndarray:
-    return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - places.bit_length())).astype(np.int32)
+    return texts.mapInPandas(code, "shard int, lang string, words binary, codes binary, n long")
 
 
 def _distinct(codes: np.ndarray, at: np.ndarray, length: int, different: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,44 +104,67 @@ def _distinct(codes: np.ndarray, at: np.ndarray, length: int, different: int) ->
     return at[first], counts
 
 
-def count_block(lang: str, words: list[str], codes: np.ndarray, reached: np.ndarray, step: int, shards: int, longest: int):
-    """Counts of a block's phrases that are in their cycle at this step: phrase, place, start, n.
+def _words(joined: bytes) -> list[bytes]:
+    """A block's words by their code."""
+    return [b"", b"\n", *joined.split(b"\n")]
 
-    ``reached`` holds the step after which some phrase of a place had been counted often enough.
-    """
-    texts = np.array(words, dtype=object)
-    word_hashes = np.array([xxhash.xxh64_intdigest(f"{lang} {word}".encode("utf-8", "surrogatepass")) for word in words], np.uint64)
+
+def _keys(lang: str, words: list[bytes], codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the key of the phrase at each place of a text, and whether it lies inside a piece."""
+    own = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) ^ np.uint64(xxhash.xxh64_intdigest(lang))
     inside = is_word = codes != END
-    hashes = one_word = word_hashes[codes]
-    starts = np.where(inside, 0, NEVER).astype(np.int16)
-    for length in range(1, longest + 1):
+    hashes = one_word = own[codes]
+    for length in range(1, min(longest, len(codes)) + 1):
         if length > 1:
             inside = inside[:-1] & is_word[length - 1 :]
             hashes = hashes[:-1] * np.uint64(0x100000001B3) + one_word[length - 1 :]
-            starts = np.where(inside, np.maximum(known[:-1], known[1:]) + 1, NEVER)
-        if len(hashes) == 0:
-            return
-        places = _places(hashes, len(reached))
-        at = np.flatnonzero((starts <= step) & (step < starts + shards) & inside)
-        if len(at):
-            first, counts = _distinct(codes, at, length, len(words))
-            parts = [texts[codes[first + k]].tolist() for k in range(length)]
-            phrases = parts[0] if length == 1 else list(map(" ".join, zip(*parts)))
-            yield pd.DataFrame({
-                "lang": lang, "phrase": phrases, "length": length, "place": places[first], "start": starts[first], "n": counts,
-            })
-        known = np.where(inside, reached[places], NEVER).astype(np.int16)
+        yield ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - KEY_BITS)).astype(np.int64), inside
+
+
+def _place_bits(places: int) -> int:
+    return KEY_BITS + 1 - places.bit_length()
 
 
 def _scan(blocks: DataFrame, table: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+    """Keys of the phrases that are in their cycle at this step, with the step of their start and count.
+
+    The table holds the step after which some phrase of a place had been counted often enough.
+    """
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reached = np.frombuffer(table.value, np.uint8)
         for batch in batches:
             for lang, words, codes in zip(batch["lang"], batch["words"], batch["codes"]):
-                yield from count_block(lang, list(words), np.frombuffer(codes, np.int32), reached, step, shards, longest)
+                known = None
+                for keys, inside in _keys(lang, _words(words), np.frombuffer(codes, np.int32), longest):
+                    starts = np.zeros(len(keys), np.int16) if known is None else np.maximum(known[:-1], known[1:]) + 1
+                    at = np.flatnonzero(inside & (starts <= step) & (step < starts + shards))
+                    found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                    length = 1 if known is None else length + 1
+                    yield pd.DataFrame({"key": found, "length": length, "start": starts[at[first]], "n": counts})
+                    known = np.where(inside, reached[keys >> _place_bits(len(reached))], NEVER).astype(np.int16)
 
     shard = blocks.where(F.col("shard") == step % shards).select("lang", "words", "codes")
-    return shard.mapInPandas(count, "lang string, phrase string, length int, place int, start int, n long")
+    return shard.mapInPandas(count, "key long, length byte, start short, n long")
+
+
+def _named(blocks: DataFrame, table: Broadcast, longest: int) -> DataFrame:
+    """Texts and counts of all phrases that, like their parts, have a place in the table."""
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reached = np.frombuffer(table.value, np.uint8) != NEVER
+        for batch in batches:
+            for lang, words, codes in zip(batch["lang"], batch["words"], batch["codes"]):
+                words, codes, often = _words(words), np.frombuffer(codes, np.int32), None
+                texts = np.array([word.decode("utf-8", "surrogatepass") for word in words], dtype=object)
+                for length, (keys, inside) in enumerate(_keys(lang, words, codes, longest), start=1):
+                    inside = inside & reached[keys >> _place_bits(len(reached))]
+                    often = inside if often is None else inside & often[:-1] & often[1:]
+                    if not often.any():
+                        break
+                    first, counts = _distinct(codes, np.flatnonzero(often), length, len(words))
+                    parts = [texts[codes[first + k]].tolist() for k in range(length)]
+                    yield pd.DataFrame({"lang": lang, "phrase": list(map(" ".join, zip(*parts))), "length": length, "f": counts})
+
+    return blocks.select("lang", "words", "codes").mapInPandas(count, "lang string, phrase string, length int, f long")
 
 
 def frequent_phrases(
@@ -154,35 +176,33 @@ def frequent_phrases(
     spark = docs.sparkSession
     folder = scratch_path(spark, "phrases")
     coded_blocks(docs, text_col, lang_col, shards).write.partitionBy("shard").parquet(f"{folder}/blocks")
-    schema = "lang string, words array<string>, codes binary, n long, shard int"
-    blocks = spark.read.schema(schema).parquet(f"{folder}/blocks")
+    blocks = spark.read.schema("lang string, words binary, codes binary, n long, shard int").parquet(f"{folder}/blocks")
 
     reached = np.full(places, NEVER, np.uint8)
-    step, last_news, unfinished, finished = 0, 0, None, []
+    step, last_news, unfinished = 0, 0, None
     while step <= last_news + shards:
         table = spark.sparkContext.broadcast(reached.tobytes())
         counted = _scan(blocks, table, step, shards, longest)
-        if unfinished is not None:
-            counted = unfinished.union(counted)
-        totals = counted.groupBy("lang", "phrase").agg(
-            *[F.first(name).alias(name) for name in ("length", "place", "start")], F.sum("n").alias("n")
-        )
-        done = F.col("start") + shards - 1 <= step
-        path = f"{folder}/step-{step}"
-        totals.where(~done | (F.col("n") >= least_count)).withColumn("done", done).write.partitionBy("done").parquet(path)
-        totals = spark.read.schema(totals.select("*", F.lit(True).alias("done")).schema).parquet(path)
-        unfinished = totals.where(~F.col("done")).drop("done")
-        finished.append(totals.where("done").drop("done"))
-
-        often = totals.where((F.col("n") >= least_count) & (F.col("length") < longest)).select("place").distinct()
-        found = often.toPandas()["place"].to_numpy(np.int64)  # at most as many numbers as places
-        news = found[reached[found] == NEVER]
-        if len(news):
-            reached[news], last_news = step, step
+        counted = counted if unfinished is None else unfinished.union(counted)
+        totals = counted.groupBy("key", "length", "start").agg(F.sum("n").alias("n"))
+        goes_on = F.col("start") + shards - 1 > step
+        totals.where(goes_on | (F.col("n") >= least_count)).write.parquet(f"{folder}/step-{step}")
+        totals = spark.read.schema(totals.schema).parquet(f"{folder}/step-{step}")
+        unfinished = totals.where(goes_on)
+
+        place = F.shiftright("key", _place_bits(places)).alias("place")
+        often = totals.where(F.col("n") >= least_count).groupBy(place).agg(F.min("length").alias("length"))
+        found = often.toPandas()  # a row for each place at most
+        news = found[reached[found["place"]] == NEVER]
+        reached[news["place"]] = step
+        if (news["length"] < longest).any():
+            last_news = step
         table.unpersist()
         step += 1
 
-    return reduce(DataFrame.union, finished).select("lang", "phrase", "length", F.col("n").alias("f")), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    named = _named(blocks, spark.sparkContext.broadcast(reached.tobytes()), longest)
+    counts = named.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= least_count)
+    return reliable_checkpoint(counts), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(frequent: DataFrame, sizes: DataFrame, top: int = TOP) -> DataFrame:

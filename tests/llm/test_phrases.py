@@ -48,7 +48,7 @@ def brute_force(top):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("shards, block_words, places", [(3, 1 << 21, 1 << 22), (2, 50, 4)])
+@pytest.mark.parametrize("shards, block_words, places", [(3, 1 << 18, 1 << 22), (2, 50, 4)])
 def test_collocations_match_brute_force(spark, monkeypatch, shards, block_words, places):
     """Also with small blocks, and with so few places that most phrases share one."""
     docs = spark.createDataFrame([(*row, "clash") for row in ROWS], "text string, lang string, phrase string").repartition(3)
