@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,6 +47,7 @@ NEVER = 255
 FOLDED = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" "
 )
+BLOCK_SCHEMA = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("words", pa.binary()), ("codes", pa.binary()), ("n", pa.int64())])
 #: Codes of the empty string between two blanks and of the end of a piece.
 EMPTY, END = 0, 1
 
@@ -60,21 +62,23 @@ def _coder() -> defaultdict[bytes, int]:
 
 def coded_blocks(docs: DataFrame, text_col: str, lang_col: str, shards: int) -> DataFrame:
     """Texts of one language as blocks: ``words`` by code, and the ``codes`` of the text in order."""
-    def code(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, held = TaskContext.get().partitionId(), 0, 0
         open_blocks: dict[str, tuple] = {}
 
-        def blocks() -> pd.DataFrame:
+        def blocks() -> pa.RecordBatch:
             rows = []
             for lang, (words, parts) in open_blocks.items():
                 codes = np.concatenate(parts)
                 # No word holds a line feed, except for the mark of a piece's end, which comes second.
                 rows.append(((task + made + len(rows)) % shards, lang, b"\n".join(list(words)[END + 1 :]), codes.tobytes(), int((codes != END).sum())))
             open_blocks.clear()
-            return pd.DataFrame(rows, columns=["shard", "lang", "words", "codes", "n"])
+            columns = list(zip(*rows)) or [()] * len(BLOCK_SCHEMA)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
+                lang, text = lang.as_py(), text.as_py()  # one text at a time: a batch is never copied
                 if not text:
                     continue
                 words, parts = open_blocks.setdefault(lang, (_coder(), []))
@@ -85,11 +89,11 @@ def coded_blocks(docs: DataFrame, text_col: str, lang_col: str, shards: int) ->
                 if held >= BLOCK_WORDS:
                     full = blocks()
                     yield full
-                    made, held = made + len(full), 0
+                    made, held = made + full.num_rows, 0
         yield blocks()
 
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(code, "shard int, lang string, words binary, codes binary, n long")
+    return texts.mapInArrow(code, "shard int, lang string, words binary, codes binary, n long")
 
 
 def _distinct(codes: np.ndarray, at: np.ndarray, length: int, different: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,21 +134,23 @@ def _scan(blocks: DataFrame, table: Broadcast, step: int, shards: int, longest:
 
     The table holds the step after which some phrase of a place had been counted often enough.
     """
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.frombuffer(table.value, np.uint8)
         for batch in batches:
-            for lang, words, codes in zip(batch["lang"], batch["words"], batch["codes"]):
-                known = None
-                for keys, inside in _keys(lang, _words(words), np.frombuffer(codes, np.int32), longest):
+            for lang, words, codes in zip(*(batch[name] for name in ("lang", "words", "codes"))):
+                known, codes = None, np.frombuffer(codes.as_buffer(), np.int32)
+                for keys, inside in _keys(lang.as_py(), _words(words.as_py()), codes, longest):
                     starts = np.zeros(len(keys), np.int16) if known is None else np.maximum(known[:-1], known[1:]) + 1
                     at = np.flatnonzero(inside & (starts <= step) & (step < starts + shards))
                     found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                     length = 1 if known is None else length + 1
-                    yield pd.DataFrame({"key": found, "length": length, "start": starts[at[first]], "n": counts})
+                    lengths = np.full(len(found), length, np.int8)
+                    columns = [found, lengths, starts[at[first]].astype(np.int16), counts.astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "length", "start", "n"])
                     known = np.where(inside, reached[keys >> _place_bits(len(reached))], NEVER).astype(np.int16)
 
     shard = blocks.where(F.col("shard") == step % shards).select("lang", "words", "codes")
-    return shard.mapInPandas(count, "key long, length byte, start short, n long")
+    return shard.mapInArrow(count, "key long, length byte, start short, n long")
 
 
 def _named(blocks: DataFrame, table: Broadcast, longest: int) -> DataFrame:
