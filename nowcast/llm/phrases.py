@@ -28,7 +28,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nowcast.session import reliable_checkpoint, scratch_path
+from nowcast.session import reliable_checkpoint, scratch_path, shuffles_freed
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -192,7 +192,8 @@ def frequent_phrases(
         counted = counted if unfinished is None else unfinished.union(counted)
         totals = counted.groupBy("key", "length", "start").agg(F.sum("n").alias("n"))
         goes_on = F.col("start") + shards - 1 > step
-        totals.where(goes_on | (F.col("n") >= least_count)).write.parquet(f"{folder}/step-{step}")
+        with shuffles_freed(spark):
+            totals.where(goes_on | (F.col("n") >= least_count)).write.parquet(f"{folder}/step-{step}")
         totals = spark.read.schema(totals.schema).parquet(f"{folder}/step-{step}")
         unfinished = totals.where(goes_on)
 
