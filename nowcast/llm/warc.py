@@ -1,8 +1,9 @@
 """WARC archives without repeated payloads.
 
 Headers are shuffled by payload digest to find the record that keeps each payload; the
-others become revisit records that refer to it. Spark's text writer lays the records out, so
-archives go to any storage the session can write, and lost tasks write their file again.
+others become revisit records that refer to it. Each record is a gzip member of its own, so a
+reader that knows its offset can open it alone. A task writes its files into a hidden folder, which
+gets its name once all tasks are done; a task that runs again leaves no record twice.
 
 Defined results: a null payload counts as an empty one; payloads under ``MIN_BYTES`` are always
 kept; repeated rows give one record each, and of rows with the same id and payload none
@@ -13,17 +14,24 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from nowcast.session import reliable_checkpoint, scratch_path
 
 MIN_BYTES = 1000
-#: Payload bytes that an archive file holds on average; a reading task holds one file.
+#: Bytes of records after which a new archive file begins; a reading task holds one file.
 FILE_BYTES = 16 << 20
 LINE, END = "\r\n", "\r\n\r\n"
 
@@ -84,13 +92,78 @@ def records(pages: DataFrame, revisits: DataFrame, written_at: datetime) -> Data
     return joined.select(F.concat(headers, F.lit(END), block).alias("value"))
 
 
+@dataclass
+class _TaskFolder(WriterCommitMessage):
+    """What one task wrote: its hidden folder, and the name that the folder gets in the end."""
+
+    hidden: str
+    final: str
+
+
+class ArchiveWriter(DataSourceArrowWriter):
+    """Writes records as gzip members, in files of about ``FILE_BYTES`` before compression."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+
+    def _store(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.path)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _TaskFolder:
+        store, root = self._store()
+        name = f"part-{TaskContext.get().partitionId():06d}"
+        task = _TaskFolder(f"{root}/_{name}-{uuid.uuid4().hex}", f"{root}/{name}")
+        store.create_dir(task.hidden)
+        files, held, out = 0, 0, None
+        for batch in iterator:
+            for value in batch.column(0):
+                record = (value.as_py() + END).encode()
+                if out is None:
+                    out = store.open_output_stream(f"{task.hidden}/{files:05d}.warc.gz", compression=None)
+                out.write(gzip.compress(record, compresslevel=6, mtime=0))
+                held += len(record)
+                if held >= FILE_BYTES:
+                    out.close()
+                    files, held, out = files + 1, 0, None
+        if out is not None:
+            out.close()
+        return task
+
+    def commit(self, messages: list[_TaskFolder]) -> None:
+        store, _ = self._store()
+        for task in messages:
+            store.move(task.hidden, task.final)
+
+    def abort(self, messages: list[_TaskFolder | None]) -> None:
+        store, _ = self._store()
+        for task in filter(None, messages):
+            store.delete_dir(task.hidden)
+
+
+class ArchiveSource(DataSource):
+    """The write format ``warc``: a column of records, saved to a new folder."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def writer(self, schema: StructType, overwrite: bool) -> ArchiveWriter:
+        return ArchiveWriter(self.options["path"])
+
+
 def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_BYTES) -> None:
-    """Write pages (page_id, url, payload) as compressed WARC files, each repeated payload once."""
+    """Write pages (page_id, url, payload) as ``.warc.gz`` files, each repeated payload once.
+
+    ``path`` names a new folder; on a cluster it is a full address such as ``hdfs://...``.
+    """
     pages = pages.withColumn("payload", F.coalesce("payload", F.lit("")))
-    mean = pages.agg(F.avg(F.octet_length("payload") + 500)).first()[0] or 1
+    store, root = fs.FileSystem.from_uri(path)
+    if store.get_file_info(root).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} exists already")
+    store.create_dir(root)
+    pages.sparkSession.dataSource.register(ArchiveSource)
     found = records(pages, find_revisits(pages, min_bytes), datetime.now(timezone.utc))
-    writer = found.write.option("lineSep", END).option("maxRecordsPerFile", max(1, int(FILE_BYTES / mean)))
-    writer.text(path, compression="gzip")
+    found.write.format("warc").mode("append").save(path)
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
@@ -120,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 frame = pd.DataFrame(_parse(gzip.decompress(content)), columns=columns)
                 yield frame.astype({"page_id": "Int64", "payload_bytes": "Int64"})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").option("recursiveFileLookup", "true").load(path).select("content")
     return files.mapInPandas(
         parse,
         "page_id long, record_id string, record_type string, refers_to_record string, payload_bytes long, payload_digest string",
@@ -128,11 +201,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(found: DataFrame) -> DataFrame:
-    """Give every revisit record the payload facts of the response it refers to."""
+    """Give every revisit record the payload facts of the response it refers to.
+
+    Both sides of the join are written tables, so Spark can split the revisits of a payload that
+    very many pages share over several tasks.
+    """
     found = reliable_checkpoint(found)
-    responses = found.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record")).agg(
+    responses = reliable_checkpoint(found.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("bytes"), F.max("payload_digest").alias("digest")
-    )
+    ))
     return found.join(responses, "refers_to_record", "left").select(
         "page_id",
         F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),

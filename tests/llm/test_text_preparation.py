@@ -242,6 +242,25 @@ def test_archives_keep_each_payload_once_and_read_back(spark, tmp_path):
         assert (row.payload_bytes, row.payload_digest, row.refers_to) == (len(data), hashlib.sha1(data).hexdigest(), last.get(i))
         assert row.record_type == ("revisit" if i in last else "response")
 
+    files = sorted((tmp_path / "archive").rglob("*.warc.gz"))
+    assert files and not list((tmp_path / "archive").glob("_*"))
+    opened = 0
+    for file in files:
+        data = file.read_bytes()
+        while data:  # every record unzips alone, from its own offset
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(data)
+            head, _, block = record.partition(b"\r\n\r\n")
+            length = int(head.rpartition(b"Content-Length: ")[2])
+            assert member.eof and record.startswith(b"WARC/1.1\r\n") and block[length:] == b"\r\n\r\n"
+            data, opened = member.unused_data, opened + 1
+    assert opened == len(payloads)
+
+    warc.write_archives(pages.limit(0), str(tmp_path / "empty"))
+    assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "empty"))).count() == 0
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, str(tmp_path / "archive"))
+
 
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
