@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -116,8 +117,8 @@ class ArchiveWriter(DataSourceArrowWriter):
         store.create_dir(task.hidden)
         files, held, out = 0, 0, None
         for batch in iterator:
-            for value in batch.column(0):
-                record = (value.as_py() + END).encode()
+            for value in batch.column(0).cast(pa.binary()):
+                record = value.as_py() + END.encode()
                 if out is None:
                     out = store.open_output_stream(f"{task.hidden}/{files:05d}.warc.gz", compression=None)
                 out.write(gzip.compress(record, compresslevel=6, mtime=0))
@@ -190,7 +191,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                frame = pd.DataFrame(_parse(gzip.decompress(content)), columns=columns)
+                # gzip.decompress copies the rest of the file for each member; a stream does not.
+                records = gzip.GzipFile(fileobj=io.BytesIO(content)).read()
+                frame = pd.DataFrame(_parse(records), columns=columns)
                 yield frame.astype({"page_id": "Int64", "payload_bytes": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").option("recursiveFileLookup", "true").load(path).select("content")
