@@ -181,7 +181,7 @@ def frequent_phrases(
     occur ``least_count`` times or more, and the words of each language (``lang``, ``n``)."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "phrases")
-    coded_blocks(docs, text_col, lang_col, shards).write.partitionBy("shard").parquet(f"{folder}/blocks")
+    coded_blocks(docs, text_col, lang_col, shards).write.partitionBy("shard").parquet(f"{folder}/blocks", compression="zstd")
     blocks = spark.read.schema("lang string, words binary, codes binary, n long, shard int").parquet(f"{folder}/blocks")
 
     reached = np.full(places, NEVER, np.uint8)
@@ -193,7 +193,7 @@ def frequent_phrases(
         totals = counted.groupBy("key", "length", "start").agg(F.sum("n").alias("n"))
         goes_on = F.col("start") + shards - 1 > step
         with shuffles_freed(spark):
-            totals.where(goes_on | (F.col("n") >= least_count)).write.parquet(f"{folder}/step-{step}")
+            totals.where(goes_on | (F.col("n") >= least_count)).write.parquet(f"{folder}/step-{step}", compression="zstd")
         totals = spark.read.schema(totals.schema).parquet(f"{folder}/step-{step}")
         unfinished = totals.where(goes_on)
 
