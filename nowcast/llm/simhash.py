@@ -27,8 +27,9 @@ MAX_BITS = 3
 SEED = 42
 BLOCK = 1 << 16
 
-#: Reference fingerprints whose Hamming distances are tabled for every document.
-PIVOTS = [xxhash.xxh64_intdigest(f"pivot {i}") for i in range(8)]
+#: Reference fingerprints whose Hamming distances are tabled for every document. On a range of 28
+#: bits, twelve distances tell random fingerprints apart nearly as well as the bits themselves.
+PIVOTS = [xxhash.xxh64_intdigest(f"pivot {i}") for i in range(12)]
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -82,25 +83,31 @@ def _masks(max_bits: int) -> list[int]:
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs of distinct fingerprints at most ``max_bits`` apart, each pair once.
 
-    ``prints`` has one row for each distinct ``fingerprint``. Distances to the pivots are
-    tabled once. Pairs meet where they agree on a bit range, are discarded if any pivot
-    distance differs by more than ``max_bits`` (by the triangle inequality they can't be
-    close), and only survivors are compared bit by bit.
+    ``prints`` has one row for each distinct ``fingerprint``. Distances to the pivots are tabled
+    once for the whole fingerprint and once for each bit range. A close pair is equal on some
+    range, so all its pivot distances there are equal too: candidates are the rows with the same
+    distances on a range. They are discarded if any distance of the whole fingerprints differs by
+    more than ``max_bits`` (by the triangle inequality they can't be close), and only survivors
+    are compared bit by bit. A pair that meets on several ranges counts at the first equal one.
     """
-    masks = _masks(max_bits)
-    table = F.array(*[F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(pivot)))).cast("byte") for pivot in PIVOTS])
-    keyed = prints.select("fingerprint", table.alias("distances")).select(
-        "*", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])).alias("range", "key")
+    masks = [F.lit(mask) for mask in _masks(max_bits)]
+
+    def distances(bits: Column) -> list[Column]:
+        return [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(p))).bitwiseAND(bits)).cast("byte") for p in PIVOTS]
+
+    table = prints.select("fingerprint", F.array(*distances(F.lit(-1))).alias("distances"))
+    keyed = table.select("*", F.posexplode(F.array(*masks)).alias("range", "bits")).select(
+        "fingerprint", "distances", "range", F.xxhash64(*distances(F.col("bits"))).alias("range_distances")
     )
     a, b = keyed.alias("a"), keyed.alias("b")
     difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    first_range = F.coalesce(*[F.when(difference.bitwiseAND(F.lit(mask)) == 0, F.lit(i)) for i, mask in enumerate(masks)])
+    first_range = F.coalesce(*[F.when(difference.bitwiseAND(mask) == 0, F.lit(i)) for i, mask in enumerate(masks)])
     near_pivots = F.lit(True)
     for i in range(len(PIVOTS)):
         near_pivots &= F.abs(F.col("a.distances")[i] - F.col("b.distances")[i]) <= max_bits
     return a.join(
         b,
-        (F.col("a.range") == F.col("b.range")) & (F.col("a.key") == F.col("b.key"))
+        (F.col("a.range") == F.col("b.range")) & (F.col("a.range_distances") == F.col("b.range_distances"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
         & near_pivots
         & (F.bit_count(difference) <= max_bits)
