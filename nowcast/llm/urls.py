@@ -41,15 +41,18 @@ def listed_rule(verdict: str, address: str) -> Rule:
     return Rule(address, rf"^([^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", verdict, tuple(whole), listed=True)
 
 
-def host_word_rule(words: str, unless: str = "") -> Rule:
-    """Block hosts that hold some words, joined by hyphens, as a whole part of a label, and no word of ``unless``."""
-    other = rf"(?![^/]*\b({'|'.join(unless.split())})\b)" if unless else ""
-    return Rule(words, rf"^{other}([^/]*[.-])?{re.escape(words)}[.-][^/]*(/|$)", "block", tuple(words.split("-")))
+def host_word_rule(words: str, beside: str = "") -> Rule:
+    """Block hosts that hold some words, joined by hyphens, as a whole part of a label.
+
+    If ``beside`` lists words, the address must hold one of them too.
+    """
+    other = rf"(?=.*(?<![a-z0-9])({'|'.join(beside.split())})(?![a-z0-9]))" if beside else ""
+    return Rule(words, rf"(?is)^{other}([^/]*[.-])?{re.escape(words)}[.-][^/]*(/|$)", "block", tuple(words.split("-")))
 
 
 def path_word_rule(words: str) -> Rule:
     """Block paths that hold some words, joined by hyphens, as a whole part of a segment."""
-    return Rule(f"/{words}", rf"(?i)^[^/]*/(.*[/_.-])?{re.escape(words)}([/_.-]|$)", "block", tuple(words.split("-")))
+    return Rule(f"/{words}", rf"(?is)^[^/]*/(.*[/_.-])?{re.escape(words)}([/_.-]|$)", "block", tuple(words.split("-")))
 
 
 #: Hosts and paths with a fixed verdict; the longest that fits decides.
@@ -61,7 +64,7 @@ LISTED = [
     listed_rule("block", "com/de/"),
 ]
 #: Words in addresses of advertising, gambling, adult and spam sites.
-HOST_WORDS = [host_word_rule(words, unless) for words, unless in HOSTS]
+HOST_WORDS = [host_word_rule(words, beside) for words, beside in HOSTS]
 PATH_WORDS = [path_word_rule(words) for words in PATHS]
 
 
