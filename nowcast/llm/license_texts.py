@@ -1,4 +1,10 @@
-"""Wordings of well-known licences: whole texts by SPDX identifier, and one-line notices."""
+"""Wordings of well-known licences: whole texts by SPDX identifier, and notices that refer to one.
+
+Long texts lie in ``known_licenses``, one file for each licence, named by its identifier.
+"""
+
+from importlib import resources
+from itertools import product
 
 MIT = """MIT License
 
@@ -71,19 +77,82 @@ TEXTS = {
     "ISC": ISC,
     "BSD-2-Clause": BSD_2,
     "BSD-3-Clause": BSD_2.replace("BSD 2-Clause", "BSD 3-Clause").replace("THIS SOFTWARE IS PROVIDED", BSD_NAMES_CLAUSE + "THIS SOFTWARE IS PROVIDED"),
+} | {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in resources.files("nowcast.llm").joinpath("known_licenses").iterdir() if file.name.endswith(".txt")
 }
 
-#: Lines that put a document under a licence.
-NOTICES = {
-    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
-    "Released under the MIT License.": "MIT",
-    "Licensed under the MIT License.": "MIT",
-    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
-    "Licensed under CC BY 4.0.": "CC-BY-4.0",
-    "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
-    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-    "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
-    "SPDX-License-Identifier: MIT": "MIT",
-    "SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
-    "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+#: Parts of Creative Commons licences in their short and long names.
+CC_PARTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+
+#: GNU licences: short name, long name and versions.
+GNU_LICENSES = [
+    ("GPL", "General Public License", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "Library General Public License", ["2.0"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3.0"]),
+    ("AGPL", "Affero General Public License", ["3.0"]),
+]
+
+#: What a sentence calls a licence.
+NAMES = {
+    "the Apache License, Version 2.0": "Apache-2.0",
+    "the Apache License 2.0": "Apache-2.0",
+    "the MIT License": "MIT",
+    "the ISC License": "ISC",
+    "the BSD 2-Clause License": "BSD-2-Clause",
+    "the BSD 3-Clause License": "BSD-3-Clause",
+    "the Mozilla Public License, version 2.0": "MPL-2.0",
+    "the Mozilla Public License 2.0": "MPL-2.0",
 }
+for short, long, versions in GNU_LICENSES:
+    for version in versions:
+        for number in {version, version.removesuffix(".0")}:
+            NAMES |= {f"the GNU {long}, version {number}": f"{short}-{version}", f"the GNU {short} v{number}": f"{short}-{version}"}
+for parts, (version, region) in product(CC_LICENSES, CC_VERSIONS.items()):
+    long = "-".join(CC_PARTS[part] for part in parts.split("-"))
+    for name in (f"CC {parts} {version}", *(f"{article} Creative Commons {long} {version} {region} License" for article in ("a", "the"))):
+        NAMES[name] = f"CC-{parts}-{version}"
+
+OPENINGS = [
+    "Licensed under", "Released under", "Distributed under", "This work is licensed under", "This file is licensed under",
+    "This project is licensed under", "This software is licensed under",
+]
+
+#: Paragraphs at the head of source files.
+HEADERS = {
+    'Licensed under the Apache License, Version 2.0 (the "License")': "Apache-2.0",
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file
+    distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under
+    the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may
+    obtain a copy of the License at""": "Apache-2.0",
+    """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+    License. You may obtain a copy of the License at""": "Apache-2.0",
+    """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+    distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""": "MPL-2.0",
+} | {
+    f"""This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {long} as published by
+    the Free Software Foundation; either version {number} of the License, or (at your option) any later version.""": f"{short}-{version}"
+    for work in ("program", "library", "file", "software")
+    for short, long, versions in GNU_LICENSES for version in versions for number in {version, version.removesuffix(".0")}
+}
+
+#: Lines and paragraphs that put a document under a licence.
+NOTICES = (
+    {f"{opening} {name}": license for opening in OPENINGS for name, license in NAMES.items()}
+    | HEADERS
+    | {
+        f"SPDX-License-Identifier: {license}{suffix}": license
+        for license in {*TEXTS, *NAMES.values()}
+        for suffix in (("", "-only", "-or-later") if license.startswith(("GPL", "LGPL", "AGPL", "GFDL")) else ("",))
+    }
+)
+
+
+def wordings(text: str) -> set[str]:
+    """A licence as documents hold it: with or without its title, and what follows its terms."""
+    end = "END OF TERMS AND CONDITIONS"
+    terms, _, rest = text.partition(end)
+    bodies = {text, terms, terms + end} if rest else {text}
+    return bodies | {body.lstrip().split("\n\n", 1)[1] for body in bodies}

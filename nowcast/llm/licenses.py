@@ -2,7 +2,7 @@
 
 A text is brought to one form - case, punctuation, copyright lines and equivalent spellings
 no longer matter - and its digest is looked up among those of known licences. Whole documents
-are matched against whole licences, and each line against the notices that refer to one.
+are matched against whole licences, and each line and paragraph against the notices that refer to one.
 
 Defined results: a null text counts as an empty one and matches nothing; repeated rows of a
 document give one row; an empty table gives an empty result; other columns are ignored.
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nowcast.llm.license_texts import NOTICES, TEXTS
+from nowcast.llm.license_texts import NOTICES, TEXTS, wordings
 
 #: Spellings that licence matching treats as equal: each left form becomes the right one.
 EQUIVALENT = {
@@ -49,19 +49,21 @@ def _whole(canonical_text: Column) -> Column:
 def known_digests(spark: SparkSession, texts: dict[str, str] = TEXTS, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``digest``, ``license`` and ``scope`` (text or notice) of known wordings."""
     table = pa.Table.from_pylist(
-        [{"wording": text, "license": name, "scope": "text"} for name, text in texts.items()]
+        [{"wording": wording, "license": name, "scope": "text"} for name, text in texts.items() for wording in wordings(text)]
         + [{"wording": text, "license": name, "scope": "notice"} for text, name in notices.items()]
     )
     known = spark.createDataFrame(table)
-    return known.select(_digest(_whole(canonical(F.col("wording")))).alias("digest"), "license", "scope")
+    return known.select(_digest(_whole(canonical(F.col("wording")))).alias("digest"), "license", "scope").distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: digest of its canonical text, the licence it is, and those its lines name."""
+    """Per document: digest of its canonical text, the licence it is, and those its lines and paragraphs name."""
     lines = docs.select(F.col(id_col).alias("doc_id"), canonical(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
+    # Lines that hold no word part paragraphs; one of a single line is looked up as that line.
+    paragraphs = F.filter(F.split("words", r"\n *\n[ \n]*"), lambda paragraph: F.btrim(paragraph, F.lit(" \n")).contains("\n"))
     notices = F.transform(
-        F.filter(F.array_distinct(F.split("words", "\n")), lambda line: F.btrim(line) != ""),
-        lambda line: F.struct(_digest(line).alias("digest"), F.lit("notice").alias("scope")),
+        F.filter(F.array_distinct(F.concat(F.split("words", "\n"), F.transform(paragraphs, _whole))), lambda unit: F.btrim(unit) != ""),
+        lambda unit: F.struct(_digest(unit).alias("digest"), F.lit("notice").alias("scope")),
     )
     whole = F.array(F.struct(_digest(_whole(F.col("words"))).alias("digest"), F.lit("text").alias("scope")))
     units = lines.select("doc_id", F.inline(F.concat(whole, notices)))

@@ -333,11 +333,14 @@ def test_url_rules_match_a_plain_search(spark):
 
 
 def test_general_url_rules_judge_hosts_and_paths(spark):
-    unwanted = ["http://www.poker-room.net/", "http://adserver.x.net/a", "http://x.net/Best-Online-Casino-2020.html", "http://adult-films.net/"]
-    wanted = ["http://adult-education.net/", "http://anti-spam.net/", "http://alphabet.net/", "http://x.net/downloads/essex"]
+    unwanted = ["http://www.poker-room.net/", "http://adserver.x.net/a", "http://x.net/Best-Online-Casino-2020.html", "http://adult-films.net/", "http://slots.net/Vegas/1"]
+    wanted = [
+        "http://adult-education.net/", "http://anti-spam.net/", "http://alphabet.net/", "http://x.net/downloads/essex", "http://vegas.net/x",
+        "http://man7.net/man1/ssh-keygen.1.html", "http://covid-tracker.com/", "http://time-slots.com/", "http://alpha-bet.com/a",
+    ]
     rows = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
     found = by_id(urls.judge(rows, [*urls.HOST_WORDS, *urls.PATH_WORDS]), "page_id")
-    assert [found[i].verdict for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+    assert [found[i].verdict for i in range(len(unwanted + wanted))] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
 
 
 def test_licences_are_found_in_other_spelling(spark):
@@ -347,6 +350,37 @@ def test_licences_are_found_in_other_spelling(spark):
     assert [(found[i].license, found[i].notices) for i in (1, 2, 3, 4)] == [("MIT", ""), (None, "MIT"), (None, ""), (None, "")]
 
 
+def test_whole_licences_are_found_without_title_or_appendix(spark):
+    apache = TEXTS["Apache-2.0"]
+    terms = apache[apache.index("TERMS AND CONDITIONS FOR USE"):apache.index("END OF TERMS")]
+    texts = [*TEXTS.values(), terms, TEXTS["MIT"].split("\n\n", 1)[1], terms[:-40], ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.find_licenses(rows, licenses.known_digests(spark)))
+    assert [found[i].license for i in range(len(texts))] == [*TEXTS, "Apache-2.0", "MIT", None, None]
+
+
+def test_licence_notices_are_found_in_lines_and_paragraphs(spark):
+    apache = """/*
+     * Copyright 2020 Some Person
+     *
+     * Licensed under the Apache License, Version 2.0 (the "License");
+     * you may not use this file except in compliance with the License.
+     */"""
+    gnu = """# This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version.
+    #
+    # This program is distributed in the hope that it will be useful."""
+    texts = [
+        apache, gnu, "// SPDX-License-Identifier: BSD-2-Clause\nint x;", "a\nThis work is licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.", "We talked about the MIT License.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.find_licenses(rows, licenses.known_digests(spark)))
+    assert [found[i].notices for i in range(len(texts))] == ["Apache-2.0", "GPL-3.0", "BSD-2-Clause", "CC-BY-SA-4.0", "CC-BY-4.0", ""]
+
+
 def test_mixing_meets_its_targets(spark, sf_dir):
     rates = mixing.document_rates(spark, sf_dir).toPandas()
     assert (rates.rate >= 0).all()
