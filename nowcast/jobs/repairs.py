@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nowcast.functions.calendar import month_key, shift_month_key
 from nowcast.functions.metrics import sum_or_zero, truncate_metric
 from nowcast.operators import repairs
-from nowcast.session import scratch_path
+from nowcast.session import files_kept_open, scratch_path
 from nowcast.sources.tables import read_table
 
 
@@ -55,7 +55,8 @@ def vet_inputs(spark: SparkSession, data_dir: str, path: str | None = None) -> D
     path = path or scratch_path(spark, "vetted")
     vetted = repairs.vet(_tables(spark, data_dir))
     part = F.when(F.col("status") == "usable", "clean").otherwise("quarantine")
-    vetted.withColumn("part", part).write.partitionBy("part", "source").parquet(path)
+    with files_kept_open(spark):
+        vetted.withColumn("part", part).write.partitionBy("part", "source").parquet(path)
     return spark.read.schema(vetted.withColumn("part", part).schema).parquet(path).select(*vetted.columns)
 
 

@@ -9,15 +9,34 @@ aggregation, and then weigh the values by those counts, so raw rows are never so
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from nowcast.functions.calendar import month_key
 from nowcast.functions.metrics import METRICS, sum_or_zero
 
 
+def merge_copies(df: DataFrame) -> DataFrame:
+    """Equal rows merged into one where they are read, with their number as ``rows``.
+
+    Only the rows of one Arrow batch are compared, so nothing is shuffled and hardly any memory is
+    used. A row can still appear several times, but one that fills much of the table shrinks to one
+    row a batch, which any later grouping by key can gather.
+    """
+    names = df.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from merged.select([*names, "count_all"]).rename_columns([*names, "rows"]).to_batches()
+
+    return df.mapInArrow(merge, StructType([*df.schema.fields]).add("rows", LongType()))
+
+
 def daily_sums(df: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per series and date, each metric summed over all rows (NULL skipped, all-NULL gives 0).
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nowcast.functions.calendar import month_key
 from nowcast.functions.metrics import METRICS
 from nowcast.functions.text import fold_label
+from nowcast.operators.aggregates import merge_copies
 from nowcast.operators.audits import NATURAL_KEY
 
 
@@ -54,24 +55,24 @@ def vet(rows: DataFrame) -> DataFrame:
     """Rows with a ``status``: ``missing`` a metric, ``superseded`` by a complete newer version,
     ``copy`` of a row that is used, or ``usable``.
 
-    Equal rows of one task are counted before anything is shuffled, and dealt out again at the end.
+    Copies are merged before the rows are shuffled, once, by key, and dealt out again at the end.
     """
     key = ["source", *NATURAL_KEY]
     complete = F.lit(True)
     for m in METRICS:
         complete &= F.col(m).isNotNull() & ~F.isnan(m)
-    counted = rows.withColumn("task", F.spark_partition_id()).groupBy(*rows.columns, "task").agg(F.count(F.lit(1)).alias("rows"))
-    version = F.struct("loaded_at", *[c for c in rows.columns if c not in [*key, "loaded_at"]], "task")
-    used = counted.groupBy(*key).agg(F.max(F.when(complete, version)).alias("used"))
-    same = reduce(lambda a, b: a & b, [F.col(f"c.{c}").eqNullSafe(F.col(f"u.{c}")) for c in key])
-    joined = counted.withColumns({"version": version, "complete": complete}).alias("c").join(used.alias("u"), same)
+    # A key's rows from the one to use on: complete ones first, the newest of them before the others.
+    version = ["complete", "loaded_at", *[c for c in rows.columns if c not in [*key, "loaded_at"]]]
+    ordered = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in version])
+    newest = F.first("loaded_at").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    placed = merge_copies(rows).withColumn("complete", complete).withColumns({"newest": newest, "version": F.row_number().over(ordered)})
     status = (
         F.when(~F.col("complete"), "missing")
-        .when(F.col("loaded_at") < F.col("used.loaded_at"), "superseded")
-        .when((F.col("place") > 1) | ~F.col("version").eqNullSafe(F.col("used")), "copy")
+        .when(F.col("loaded_at") < F.col("newest"), "superseded")
+        .when((F.col("version") > 1) | (F.col("place") > 1), "copy")
         .otherwise("usable")
     )
-    places = joined.select("c.*", "used", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("place"))
+    places = placed.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
     return places.select(*rows.columns, status.alias("status"))
 
 

@@ -84,3 +84,18 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+@contextmanager
+def files_kept_open(spark: SparkSession, files: int = 16) -> Iterator[None]:
+    """Write tables partitioned by a few values without sorting by them, while the block runs.
+
+    Each task keeps up to ``files`` files open at once; only beyond that are its rows sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -40,6 +40,16 @@ def test_an_incomplete_newer_version_never_replaces_a_complete_one(spark):
     assert [r.status for r in usable.collect()] == ["usable"] * 2
 
 
+def test_rows_are_vetted_in_one_shuffle_whatever_their_copies(spark):
+    day = "2024-02-01"
+    rows = [(day, "a", 1, None, 5.0, 2)] * 500 + [(day, "b", 1, None, 5.0, 2), (day, "a", 2, "tv", 1.0, 1)]
+    vetted = repairs.vet(repairs.together({"daily": traffic(spark, rows).coalesce(3)}))
+    plan = vetted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = sorted((r.property_id, r.origin, r.status, r["count"]) for r in vetted.groupBy("property_id", "origin", "status").count().collect())
+    assert found == [(1, "a", "copy", 500), (1, "b", "usable", 1), (2, "a", "usable", 1)]
+
+
 def test_missing_loads_go_on_from_the_last_known_figure(spark):
     daily = traffic(spark, [("2024-02-03", "a", 1, None, 90.0, 4), ("2024-02-04", "a", 1, None, 40.0, 5), ("2024-02-06", "a", 1, None, 120.0, 7),
                             ("2024-03-01", "a", 1, None, 3.0, 2), ("2024-03-02", "a", 1, "", None, 3)])
