@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nowcast.functions.calendar import same_day_previous_month, shift_month_key
+from nowcast.operators.aggregates import merge_copies
 
 
 def month_lags(
@@ -61,9 +62,15 @@ def attach_partial(daily: DataFrame, partial: DataFrame, keys: Sequence[str], su
     return daily.join(renamed, join_keys, "left")
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys occurring more than once, with how many times; NULL is a key value of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+def repeated_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = 500_000) -> DataFrame:
+    """Keys occurring more than once, with how many times; NULL is a key value of its own.
+
+    A task holds all its keys in memory, most of which occur once. Rows are therefore counted first
+    and dealt out to as many tasks as they need, which keeps a task's memory the same for any table.
+    """
+    tasks = 1 + df.count() // rows_per_task
+    dealt = merge_copies(df.select(*keys)).repartition(tasks, *keys)
+    return dealt.groupBy(*keys).agg(F.sum("rows").alias("rows")).where(F.col("rows") > 1)
 
 
 def assert_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

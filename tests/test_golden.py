@@ -217,6 +217,13 @@ def test_one_to_one_check_raises(spark):
     assert joins.join_one_to_one(right, right, ["k"]).count() == 1
 
 
+def test_repeated_keys_are_counted_by_as_many_tasks_as_they_need(spark):
+    rows = spark.range(400).selectExpr("IF(id < 200, NULL, id DIV 2) AS k", "'x' AS device")
+    repeated = joins.repeated_keys(rows, ["k", "device"], rows_per_task=50).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.k, r.device, r.rows) for r in repeated} == {(None, "x", 200)} | {(k, "x", 2) for k in range(100, 200)}
+    assert len(repeated) == 101 and len({r.task for r in repeated}) > 5
+
+
 def test_csv_date_that_does_not_parse_fails(spark, tmp_path):
     from nowcast.sources.tables import read_traffic_csv
 
